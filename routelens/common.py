@@ -78,3 +78,15 @@ def utc_day(ts) -> "F.Column":
     """UTC calendar date of a timestamp column."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")))
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a derived table under the checkpoint folder and read it back.
+
+    Used for lookup tables that many joins reuse and for results of Python
+    helpers, so their derivation runs once, the lineage is cut, and a lost
+    executor does not recompute them.
+    """
+    path = os.path.join(job_dir(df.sparkSession, "stage", fresh=True), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -25,12 +25,13 @@ distinct destination once with shuffle joins and joining the decisions back.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.common import BROADCAST_ROW_LIMIT, job_dir, maybe_broadcast
+from routelens.common import BROADCAST_ROW_LIMIT, maybe_broadcast, stage
 from routelens.functions.addresses import cidr_family, format_ip, parse_ip, with_cidr
 from routelens.functions.hosts import host_suffix, label_count, normalize_host
 from routelens.operators.rules import action_of, valid_rules
@@ -225,17 +226,6 @@ class RuleIndex:
         )
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a small derived table under the checkpoint folder and read it back.
-
-    This cuts the lineage of lookup tables that many joins reuse, so their
-    (expression-heavy) derivation runs once and survives executor loss.
-    """
-    path = os.path.join(job_dir(df.sparkSession, "stage", fresh=True), name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def country_index(geo: DataFrame) -> tuple[DataFrame, list[int], int]:
     """Parsed country blocks, their prefix lengths and row count."""
     idx = stage(block_index(geo, "cidr", "country"), "geo")
@@ -321,14 +311,75 @@ def geoip_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     return with_country.join(index, ["profile_id", "country"], "left").drop("country")
 
 
+def _view(df: DataFrame, stem: str) -> str:
+    name = f"_rl_{stem}_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
 def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
-    """Add ``rule_no``: the lowest of all candidate rule numbers."""
-    out = host_candidates(df, idx, hint)
-    out = profile_candidates(out, idx, hint)
-    out = cidr_candidates(out, idx, hint)
-    out = geoip_candidates(out, idx, hint)
-    cands = ["exact_no", "suffix_no", "keyword_no", "cidr_no", "geoip_no", "default_no"]
-    return out.withColumn("rule_no", F.least(*[F.col(c) for c in cands])).drop(*cands)
+    """Add ``rule_no``: the lowest of all candidate rule numbers.
+
+    The probe chain is written as one SQL statement (one left join per label
+    depth, per prefix length and per lookup table), so the plan is analysed
+    once however many probes the rule lists need.
+    """
+    spark = df.sparkSession
+    f = _view(df, "req")
+    host = _view(idx.host, "host")
+    prof = _view(idx.profiles, "prof")
+    cidr = _view(idx.cidr, "cidr")
+    joins, hints, cands = [], [], []
+    for d in idx.depths:
+        a = f"h{d}"
+        hints.append(a)
+        joins.append(
+            f"LEFT JOIN {host} {a} ON {a}.profile_id = f.profile_id "
+            f"AND {a}.pattern = substring_index(f.{_HOST}, '.', -{d})"
+        )
+        cands += [f"{a}.suffix_no", f"CASE WHEN {a}.pattern = f.{_HOST} THEN {a}.exact_no END"]
+    hints.append("p")
+    joins.append(f"LEFT JOIN {prof} p ON p.profile_id = f.profile_id")
+    cands += [
+        f"CASE WHEN f.{_HOST} IS NOT NULL THEN "
+        f"try_element_at(filter(p.keywords, k -> instr(f.{_HOST}, k.pattern) > 0), 1).rule_no END",
+        "p.default_no",
+    ]
+
+    # the prefix length on the request side is an expression, not a literal,
+    # so it is not copied into a filter on the index and all probes of one
+    # index share a single broadcast of it
+    def block_join(view, alias, p, keyed):
+        mhi, mlo = _mask_long(p)
+        on = f"{alias}.profile_id = f.profile_id AND " if keyed else ""
+        return (
+            f"LEFT JOIN {view} {alias} ON {on}{alias}.family = f.{_EFF}.family "
+            f"AND {alias}.prefix_len = CASE WHEN f.{_EFF} IS NOT NULL THEN {p} END "
+            f"AND {alias}.net_hi = (f.{_EFF}.hi & {mhi}L) AND {alias}.net_lo = (f.{_EFF}.lo & {mlo}L)"
+        )
+
+    for p in idx.cidr_lengths:
+        a = f"c{p}"
+        hints.append(a)
+        joins.append(block_join(cidr, a, p, True))
+        cands.append(f"CASE WHEN f.{_DST} IS NOT NULL THEN {a}.all_no ELSE {a}.open_no END")
+    if idx.has_geoip and idx.geo is not None:
+        geo = _view(idx.geo, "geo")
+        geoip = _view(idx.geoip, "geoip")
+        countries = []
+        for p in idx.geo_lengths:
+            a = f"g{p}"
+            hints.append(a)
+            joins.append(block_join(geo, a, p, False))
+            countries.append(f"{a}.country")
+        country = f"coalesce({', '.join(countries)})" if len(countries) > 1 else countries[0]
+        hints.append("gi")
+        joins.append(f"LEFT JOIN {geoip} gi ON gi.profile_id = f.profile_id AND gi.country = {country}")
+        cands.append("gi.geoip_no")
+    hint_sql = f"/*+ BROADCAST({', '.join(hints)}) */ " if hint else ""
+    least = f"least({', '.join(cands)})" if len(cands) > 1 else cands[0]
+    sql = f"SELECT {hint_sql}f.*, CAST({least} AS INT) AS rule_no FROM {f} f " + " ".join(joins)
+    return spark.sql(sql)
 
 
 def classify_prepared(prepared: DataFrame, idx: RuleIndex) -> DataFrame:
