@@ -5,6 +5,7 @@ from routelens.functions.addresses import (
     cidr_family,
     format_ip,
     in_block,
+    ip_family,
     mask_address,
     parse_ip,
     prefix_masks,
@@ -29,6 +30,7 @@ __all__ = [
     "format_ip",
     "host_suffix",
     "in_block",
+    "ip_family",
     "label_count",
     "mask_address",
     "normalize_host",

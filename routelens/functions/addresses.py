@@ -160,6 +160,23 @@ _PREFIX4 = r"(3[0-2]|[12][0-9]|[0-9])"
 _PREFIX6 = r"(12[0-8]|1[01][0-9]|[1-9][0-9]|[0-9])"
 
 
+def ip_family(text) -> Column:
+    """4 or 6 when the text is a well-formed address of that family, else null.
+
+    Cheap (regular expressions and lengths only); use it in filters instead
+    of `parse_ip`, whose expression is large.
+    """
+    t = _col(text)
+    low = F.lower(t)
+    head = low.startswith("::").cast("int")
+    tail = low.endswith("::").cast("int")
+    colons = F.length(low) - F.length(F.regexp_replace(low, ":", ""))
+    missing = F.lit(8) - (colons + head + tail)
+    gap = F.instr(low, "::") > 0
+    ok6 = low.rlike(IPV6_PATTERN) & (~gap | (missing + head + tail >= 1))
+    return F.when(t.rlike(IPV4_PATTERN), F.lit(4)).when(ok6, F.lit(6))
+
+
 def cidr_family(text) -> Column:
     """4 or 6 when the text is a well-formed CIDR block of that family, else null.
 
