@@ -42,7 +42,7 @@ _HOST, _DST, _RES, _EFF = "_cl_host", "_cl_dst", "_cl_res", "_cl_eff"
 ALL_KINDS = ("DOMAIN", "DOMAIN-SUFFIX", "DOMAIN-KEYWORD", "IP-CIDR", "IP-CIDR6", "GEOIP", "MATCH")
 
 
-def _mask_long(p: int) -> tuple[int, int]:
+def mask_longs(p: int) -> tuple[int, int]:
     """(mask_hi, mask_lo) of a prefix length as signed 64-bit ints."""
     full = (1 << 128) - 1
     m = (full << (128 - p)) & full if p else 0
@@ -92,7 +92,7 @@ def probe_blocks(
     addr = F.col(addr_col)
     carried = [c for c in df.columns]
     for p in lengths:
-        mhi, mlo = _mask_long(p)
+        mhi, mlo = mask_longs(p)
         probe = df.select(
             *carried,
             addr.getField("family").alias("family"),
@@ -350,7 +350,7 @@ def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     # so it is not copied into a filter on the index and all probes of one
     # index share a single broadcast of it
     def block_join(view, alias, p, keyed):
-        mhi, mlo = _mask_long(p)
+        mhi, mlo = mask_longs(p)
         on = f"{alias}.profile_id = f.profile_id AND " if keyed else ""
         return (
             f"LEFT JOIN {view} {alias} ON {on}{alias}.family = f.{_EFF}.family "
