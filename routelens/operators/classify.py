@@ -9,8 +9,10 @@ plain equi-joins:
 
 * exact and suffix rules: one probe per label depth that occurs in the
   patterns, on the last ``d`` labels of the host;
-* address blocks and country blocks: one probe per prefix length that occurs,
-  on the address masked to that length;
+* address blocks and country blocks: one probe on the address family and its
+  leading 16 bits (its bucket); each bucket row holds the blocks that overlap
+  it in rule order, and the row scans that short list with masked compares.
+  A block wider than /16 is copied into every bucket it spans (at most 2^16);
 * keywords: one row per profile with its keywords in rule order, scanned with
   ``instr`` inside the task;
 * catch-all: the first valid MATCH rule per profile.
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routelens.common import BROADCAST_ROW_LIMIT, maybe_broadcast, stage
-from routelens.functions.addresses import cidr_family, format_ip, parse_ip, with_cidr
+from routelens.functions.addresses import cidr_family, format_ip, parse_ip, prefix_masks, with_cidr
 from routelens.functions.hosts import host_suffix, label_count, normalize_host
 from routelens.operators.rules import action_of, valid_rules
 
@@ -54,13 +56,22 @@ def _signed(v: int) -> int:
     return v - (1 << 64) if v >= 1 << 63 else v
 
 
+BUCKET_BITS = 16
+
+
+def bucket_of(hi) -> F.Column:
+    """Bucket of an address or network: the leading `BUCKET_BITS` of ``hi``."""
+    return F.shiftrightunsigned(hi, 64 - BUCKET_BITS)
+
+
 def block_index(df: DataFrame, cidr_col: str, *keep) -> DataFrame:
-    """Parse a CIDR column into the key columns used by `probe_blocks`.
+    """Parse a CIDR column into ``family, prefix_len, net_hi, net_lo`` plus `keep`.
 
     Malformed blocks are dropped by a cheap text check before parsing.
     """
     return (
         with_cidr(df.where(cidr_family(F.col(cidr_col)).isNotNull()), cidr_col, "_blk")
+        .where(F.col("_blk").isNotNull())
         .select(
             *keep,
             F.col("_blk.family").alias("family"),
@@ -71,40 +82,69 @@ def block_index(df: DataFrame, cidr_col: str, *keep) -> DataFrame:
     )
 
 
-def probe_blocks(
-    df: DataFrame,
-    addr_col: str,
-    index: DataFrame,
-    lengths: list[int],
-    keys: list[str],
-    values: list[str],
-    fold,
-) -> DataFrame:
-    """Left-join `df` with a block index once per prefix length.
-
-    `index` has ``keys + family, prefix_len, net_hi, net_lo`` and the
-    `values` columns.  After each join, `fold(joined)` returns the running
-    result columns (as named expressions) computed from the joined values.
-    The probe-side prefix length is written as a conditional rather than a
-    literal, so the optimizer does not copy it into a filter on the index:
-    every probe then uses the same broadcast of the whole index.
+def bucket_blocks(blocks: DataFrame, keys: list[str], order: str, payload: list[str]) -> DataFrame:
+    """Group parsed blocks by ``keys + family, bucket`` into a sorted block list.
+
+    `blocks` comes from `block_index`.  Each output row holds ``blocks``, an
+    array of ``struct(order, mhi, mlo, net_hi, net_lo, *payload)`` sorted by
+    `order`, so the first element that contains an address is the lowest.
+    A block shorter than /16 is listed in each of the ``2^(16 - prefix)``
+    buckets it spans, so one equi-join on the bucket finds every candidate.
     """
-    addr = F.col(addr_col)
-    carried = [c for c in df.columns]
-    for p in lengths:
-        mhi, mlo = mask_longs(p)
-        probe = df.select(
-            *carried,
-            addr.getField("family").alias("family"),
-            F.when(addr.isNotNull(), F.lit(p)).alias("prefix_len"),
-            addr.getField("hi").bitwiseAND(F.lit(mhi)).alias("net_hi"),
-            addr.getField("lo").bitwiseAND(F.lit(mlo)).alias("net_lo"),
+    plen = F.col("prefix_len")
+    mhi, mlo = prefix_masks(plen)
+    first = bucket_of(F.col("net_hi"))
+    span = F.when(plen < BUCKET_BITS, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(BUCKET_BITS) - plen)).otherwise(
+        F.lit(1).cast("bigint")
+    )
+    spread = blocks.select(
+        *keys,
+        "family",
+        F.explode(F.sequence(first, first + span - 1)).alias("bucket"),
+        F.struct(
+            F.col(order).alias("ord"),
+            mhi.alias("mhi"),
+            mlo.alias("mlo"),
+            F.col("net_hi"),
+            F.col("net_lo"),
+            *[F.col(c) for c in payload],
+        ).alias("_b"),
+    )
+    return spread.groupBy(*keys, "family", "bucket").agg(F.array_sort(F.collect_list("_b")).alias("blocks"))
+
+
+def first_block_sql(blocks: str, addr: str, extra: str = "") -> str:
+    """SQL: the first block of the list `blocks` that contains address `addr`."""
+    cond = f"({addr}.hi & b.mhi) = b.net_hi AND ({addr}.lo & b.mlo) = b.net_lo"
+    if extra:
+        cond += f" AND ({extra})"
+    return f"try_element_at(filter({blocks}, b -> {cond}), 1)"
+
+
+def first_block(blocks, addr, extra=None) -> F.Column:
+    """Column form of `first_block_sql`; `extra(b)` adds a condition per block."""
+    a = F.col(addr) if isinstance(addr, str) else addr
+    bl = F.col(blocks) if isinstance(blocks, str) else blocks
+
+    def hit(b):
+        c = (a.getField("hi").bitwiseAND(b.getField("mhi")) == b.getField("net_hi")) & (
+            a.getField("lo").bitwiseAND(b.getField("mlo")) == b.getField("net_lo")
         )
-        joined = probe.join(index, keys + ["family", "prefix_len", "net_hi", "net_lo"], "left")
-        folded = fold(joined)
-        names = {c._jc.toString().split(" AS ")[-1].strip("`") for c in folded}
-        df = joined.select(*[c for c in carried if c not in names], *folded)
-    return df
+        return c & extra(b) if extra is not None else c
+
+    return F.try_element_at(F.filter(bl, hit), F.lit(1))
+
+
+def probe_bucketed(df: DataFrame, addr_col: str, index: DataFrame, keys: list[str], hint: bool) -> DataFrame:
+    """Left-join `df` with a `bucket_blocks` index on ``keys``, family and bucket.
+
+    Adds the matching bucket's ``blocks`` list (null when none); the caller
+    picks the block with `first_block`.
+    """
+    a = F.col(addr_col)
+    probe = df.withColumn("_pf", a.getField("family")).withColumn("_pb", bucket_of(a.getField("hi")))
+    idx = index.select(*keys, F.col("family").alias("_pf"), F.col("bucket").alias("_pb"), "blocks")
+    return probe.join(maybe_broadcast(idx, hint), keys + ["_pf", "_pb"], "left").drop("_pf", "_pb")
 
 
 @dataclass
@@ -114,13 +154,11 @@ class RuleIndex:
     host: DataFrame
     depths: list[int]
     cidr: DataFrame
-    cidr_lengths: list[int]
     profiles: DataFrame
     geoip: DataFrame
     has_geoip: bool
     targets: DataFrame
     geo: DataFrame | None
-    geo_lengths: list[int]
     small: bool
     kinds: tuple = field(default=())
 
@@ -154,13 +192,11 @@ class RuleIndex:
                 F.min(F.when(k == "DOMAIN-SUFFIX", F.col("rule_no"))).alias("suffix_no"),
             )
         )
-        cidr = (
-            block_index(valid.where(k.isin("IP-CIDR", "IP-CIDR6")), "pattern", "profile_id", "rule_no", "no_resolve")
-            .groupBy("profile_id", "family", "prefix_len", "net_hi", "net_lo")
-            .agg(
-                F.min("rule_no").alias("all_no"),
-                F.min(F.when(~F.col("no_resolve"), F.col("rule_no"))).alias("open_no"),
-            )
+        cidr = bucket_blocks(
+            block_index(valid.where(k.isin("IP-CIDR", "IP-CIDR6")), "pattern", "profile_id", "rule_no", "no_resolve"),
+            ["profile_id"],
+            "rule_no",
+            ["no_resolve"],
         )
         keywords = (
             valid.where(k == "DOMAIN-KEYWORD")
@@ -193,44 +229,40 @@ class RuleIndex:
         def part(what, *cols):
             return staged.where(F.col("what") == what).select(*cols)
 
-        key = (
-            F.when(F.col("what") == "host", F.col("depth"))
-            .when(F.col("what") == "cidr", F.col("prefix_len"))
-            .otherwise(F.lit(0))
-        )
+        key = F.when(F.col("what") == "host", F.col("depth")).otherwise(F.lit(0))
         rows = staged.groupBy("what", key.alias("key")).count().collect()
         sizes: dict[str, int] = {}
         for r in rows:
             sizes[r["what"]] = sizes.get(r["what"], 0) + r["count"]
         depths = sorted(r["key"] for r in rows if r["what"] == "host")
-        cidr_lengths = sorted(r["key"] for r in rows if r["what"] == "cidr")
         has_geoip = sizes.get("geoip", 0) > 0
 
-        geo_idx, geo_lengths, n_geo = None, [], 0
+        geo_idx, n_geo = None, 0
         if geo is not None and has_geoip:
-            geo_idx, geo_lengths, n_geo = country_index(geo)
+            geo_idx, n_geo = country_index(geo)
         small = max([n_geo] + list(sizes.values())) <= limit
         return cls(
             host=part("host", "profile_id", "pattern", "exact_no", "suffix_no"),
             depths=depths,
-            cidr=part("cidr", "profile_id", "family", "prefix_len", "net_hi", "net_lo", "all_no", "open_no"),
-            cidr_lengths=cidr_lengths,
+            cidr=part("cidr", "profile_id", "family", "bucket", "blocks"),
             profiles=part("profiles", "profile_id", "keywords", "default_no"),
             geoip=part("geoip", "profile_id", "country", "geoip_no"),
             has_geoip=has_geoip,
             targets=part("targets", "profile_id", "rule_no", "kind", "target"),
             geo=geo_idx,
-            geo_lengths=geo_lengths,
             small=small,
             kinds=kinds,
         )
 
 
-def country_index(geo: DataFrame) -> tuple[DataFrame, list[int], int]:
-    """Parsed country blocks, their prefix lengths and row count."""
-    idx = stage(block_index(geo, "cidr", "country"), "geo")
-    stats = idx.groupBy("prefix_len").count().collect()
-    return idx, sorted(r[0] for r in stats), sum(r[1] for r in stats)
+def country_index(geo: DataFrame) -> tuple[DataFrame, int]:
+    """Country blocks bucketed for `probe_bucketed`, and the index's row count.
+
+    The table is written once under the checkpoint folder; its row count is
+    the size check before it is broadcast.
+    """
+    idx = stage(bucket_blocks(block_index(geo, "cidr", "country"), [], "prefix_len", ["country"]), "geo")
+    return idx, idx.count()
 
 
 def prepare_requests(df: DataFrame) -> DataFrame:
@@ -281,32 +313,23 @@ def cidr_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     no-resolve rules see only ``dst_ip``; the others see ``dst_ip`` when it
     parses, else ``resolved_ip``.
     """
-    index = maybe_broadcast(idx.cidr, hint)
-    df = df.withColumn("cidr_no", F.lit(None).cast("int"))
-
-    def fold(j):
-        cand = F.when(F.col(_DST).isNotNull(), F.col("all_no")).otherwise(F.col("open_no"))
-        return [_least(F.col("cidr_no"), cand).alias("cidr_no")]
+    joined = probe_bucketed(df, _EFF, idx.cidr, ["profile_id"], hint)
+    dst_known = F.col(_DST).isNotNull()
+    hit = first_block("blocks", _EFF, lambda b: dst_known | ~b.getField("no_resolve"))
+    return joined.withColumn("cidr_no", hit.getField("ord").cast("int")).drop("blocks")
 
-    return probe_blocks(df, _EFF, index, idx.cidr_lengths, ["profile_id"], ["all_no", "open_no"], fold)
 
-
-def add_country(df: DataFrame, geo_index: DataFrame, lengths: list[int], addr_col: str, hint: bool) -> DataFrame:
+def add_country(df: DataFrame, geo_index: DataFrame, addr_col: str, hint: bool) -> DataFrame:
     """Add ``country`` of the block containing the address (blocks are disjoint)."""
-    index = maybe_broadcast(geo_index.select("family", "prefix_len", "net_hi", "net_lo", F.col("country").alias("_c")), hint)
-    df = df.withColumn("country", F.lit(None).cast("string"))
-
-    def fold(j):
-        return [F.coalesce(F.col("country"), F.col("_c")).alias("country")]
-
-    return probe_blocks(df, addr_col, index, lengths, [], ["_c"], fold)
+    joined = probe_bucketed(df, addr_col, geo_index, [], hint)
+    return joined.withColumn("country", first_block("blocks", addr_col).getField("country")).drop("blocks")
 
 
 def geoip_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     """Add ``geoip_no``: lowest GEOIP rule naming the address's country."""
     if not idx.has_geoip or idx.geo is None:
         return df.withColumn("geoip_no", F.lit(None).cast("int"))
-    with_country = add_country(df, idx.geo, idx.geo_lengths, _EFF, hint)
+    with_country = add_country(df, idx.geo, _EFF, hint)
     index = maybe_broadcast(idx.geoip, hint)
     return with_country.join(index, ["profile_id", "country"], "left").drop("country")
 
@@ -346,34 +369,21 @@ def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
         "p.default_no",
     ]
 
-    # the prefix length on the request side is an expression, not a literal,
-    # so it is not copied into a filter on the index and all probes of one
-    # index share a single broadcast of it
-    def block_join(view, alias, p, keyed):
-        mhi, mlo = mask_longs(p)
-        on = f"{alias}.profile_id = f.profile_id AND " if keyed else ""
-        return (
-            f"LEFT JOIN {view} {alias} ON {on}{alias}.family = f.{_EFF}.family "
-            f"AND {alias}.prefix_len = CASE WHEN f.{_EFF} IS NOT NULL THEN {p} END "
-            f"AND {alias}.net_hi = (f.{_EFF}.hi & {mhi}L) AND {alias}.net_lo = (f.{_EFF}.lo & {mlo}L)"
-        )
-
-    for p in idx.cidr_lengths:
-        a = f"c{p}"
-        hints.append(a)
-        joins.append(block_join(cidr, a, p, True))
-        cands.append(f"CASE WHEN f.{_DST} IS NOT NULL THEN {a}.all_no ELSE {a}.open_no END")
+    # address blocks: one join on (family, leading 16 bits), then a scan of
+    # that bucket's short, rule-ordered block list
+    eff = f"f.{_EFF}"
+    bucket = f"shiftrightunsigned({eff}.hi, {64 - BUCKET_BITS})"
+    hints.append("cb")
+    joins.append(
+        f"LEFT JOIN {cidr} cb ON cb.profile_id = f.profile_id AND cb.family = {eff}.family AND cb.bucket = {bucket}"
+    )
+    cands.append(f"CAST({first_block_sql('cb.blocks', eff, f'f.{_DST} IS NOT NULL OR NOT b.no_resolve')}.ord AS INT)")
     if idx.has_geoip and idx.geo is not None:
         geo = _view(idx.geo, "geo")
         geoip = _view(idx.geoip, "geoip")
-        countries = []
-        for p in idx.geo_lengths:
-            a = f"g{p}"
-            hints.append(a)
-            joins.append(block_join(geo, a, p, False))
-            countries.append(f"{a}.country")
-        country = f"coalesce({', '.join(countries)})" if len(countries) > 1 else countries[0]
-        hints.append("gi")
+        hints += ["g", "gi"]
+        joins.append(f"LEFT JOIN {geo} g ON g.family = {eff}.family AND g.bucket = {bucket}")
+        country = f"{first_block_sql('g.blocks', eff)}.country"
         joins.append(f"LEFT JOIN {geoip} gi ON gi.profile_id = f.profile_id AND gi.country = {country}")
         cands.append("gi.geoip_no")
     hint_sql = f"/*+ BROADCAST({', '.join(hints)}) */ " if hint else ""
@@ -430,7 +440,7 @@ def geoip_lookup(requests: DataFrame, geo: DataFrame, limit: int = BROADCAST_ROW
     The country table has a fixed size, so it is broadcast after a row count
     check; ``ip`` is the address text that was looked up.
     """
-    geo_index, lengths, n_geo = country_index(geo)
+    geo_index, n_geo = country_index(geo)
     small = n_geo <= limit
     df = requests.select(
         "request_id",
@@ -440,5 +450,5 @@ def geoip_lookup(requests: DataFrame, geo: DataFrame, limit: int = BROADCAST_ROW
         "resolved_ip",
     )
     df = df.select("request_id", F.coalesce("_d", "_r").alias(_EFF))
-    out = add_country(df, geo_index, lengths, _EFF, small)
+    out = add_country(df, geo_index, _EFF, small)
     return out.select("request_id", format_ip(F.col(_EFF)).alias("ip"), "country")
