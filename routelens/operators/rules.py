@@ -108,3 +108,25 @@ def default_rules(parsed: DataFrame) -> DataFrame:
         .agg(F.sum(F.when(F.col("_r") > F.col("_m"), 1).otherwise(0)).cast("int").alias("later_rules"))
     )
     return first.join(after, "profile_id").select("profile_id", "rule_no", "target", "later_rules")
+
+
+# Reference statement of the catch-all rule of each profile, in DuckDB SQL over
+# the raw rule_lines table: fields are split on commas and trimmed of white
+# space; a MATCH rule is valid with exactly two fields and a non-empty target.
+DEFAULT_RULES_SQL = """
+WITH r AS (
+  SELECT DISTINCT profile_id, rule_no,
+         list_transform(string_split(raw, ','),
+                        lambda x: trim(x, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS f
+  FROM rule_lines
+), m AS (
+  SELECT profile_id, rule_no, f[2] AS target FROM r
+  WHERE f[1] = 'MATCH' AND len(f) = 2 AND f[2] <> ''
+), first AS (
+  SELECT profile_id, min(rule_no) AS rule_no FROM m GROUP BY profile_id
+)
+SELECT fi.profile_id, fi.rule_no, m.target,
+       CAST((SELECT count(DISTINCT x.rule_no) FROM rule_lines x
+             WHERE x.profile_id = fi.profile_id AND x.rule_no > fi.rule_no) AS INTEGER) AS later_rules
+FROM first fi JOIN m ON m.profile_id = fi.profile_id AND m.rule_no = fi.rule_no
+"""
