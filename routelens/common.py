@@ -18,6 +18,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_by: list[str] | None = None) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``.
 
+    Log tables repeat deliveries as identical rows, so loaders drop repeats
+    with ``distinct()``: a hash aggregate with map-side combining, where
+    ``dropDuplicates(key)`` would sort every row to keep the first of each key.
+
     With `spread_by`, a table that arrives in fewer splits than the cluster has
     cores (one small file, one row group) is hash-partitioned on those columns
     so that per-row work runs in parallel and a later de-duplication or

@@ -178,10 +178,12 @@ class RuleIndex:
         a table under the checkpoint folder; every index reads that table.
         """
         kinds = tuple(kinds or ALL_KINDS)
-        valid = (
+        # the rule lines are parsed once; every index reads this small table
+        valid = stage(
             valid_rules(parsed)
             .where(F.col("kind").isin(*kinds))
-            .select("profile_id", "rule_no", "kind", "pattern", "target", "no_resolve")
+            .select("profile_id", "rule_no", "kind", "pattern", "target", "no_resolve"),
+            "valid_rules",
         )
         k = F.col("kind")
         host = (

@@ -23,7 +23,7 @@ CLASSIFIED_COLUMNS = ["request_id", "profile_id", "rule_no", "kind", "target", "
 
 def load_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     """conn_log with one row per request_id (repeated deliveries are identical)."""
-    return read_table(spark, base_dir, "conn_log", ["request_id"]).dropDuplicates(["request_id"])
+    return read_table(spark, base_dir, "conn_log", ["request_id"]).distinct()
 
 
 def load_rules(spark: SparkSession, base_dir: str) -> DataFrame:
