@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python versions of the rule semantics, used to check the Spark jobs.
 
 They follow the documented semantics literally (a loop over every rule for
 every request) and use Python's ``ipaddress`` module, so they share no code
