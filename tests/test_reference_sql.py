@@ -6,7 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from routelens.operators.rules import DEFAULT_RULES_SQL
-from routelens.plans import health, traffic
+from routelens.plans import health, resolution, traffic
 
 
 def _duck(data_dir, sql, tables):
@@ -35,3 +35,10 @@ def test_node_health_windows_equal_sql(spark, data_dir):
     )
     got = sorted(tuple(r) for r in df.collect())
     assert got == want
+
+
+def test_host_override_conflicts_equal_sql(spark, data_dir):
+    for d in (data_dir, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        want = sorted(tuple(r) for r in _duck(d, resolution.HOST_OVERRIDE_CONFLICTS_SQL, ["host_overrides"]).fetchall())
+        got = sorted(tuple(r) for r in resolution.host_override_conflicts(spark, d).collect())
+        assert got == want
