@@ -17,28 +17,34 @@ def _duck(data_dir, sql, tables):
     return con.sql(sql)
 
 
+def _dirs(data_dir):
+    return [data_dir, os.path.join(os.environ["TEST_DATA_DIR"], "odd")]
+
+
 def test_default_rules_equal_sql(spark, data_dir):
-    want = sorted(tuple(r) for r in _duck(data_dir, DEFAULT_RULES_SQL, ["rule_lines"]).fetchall())
-    got = sorted(tuple(r) for r in traffic.default_rules(spark, data_dir).collect())
-    assert got == want
+    for d in _dirs(data_dir):
+        want = sorted(tuple(r) for r in _duck(d, DEFAULT_RULES_SQL, ["rule_lines"]).fetchall())
+        got = sorted(tuple(r) for r in traffic.default_rules(spark, d).collect())
+        assert got == want
 
 
 def test_node_health_windows_equal_sql(spark, data_dir):
-    rel = _duck(data_dir, health.NODE_HEALTH_WINDOWS_SQL, ["probe_log"])
-    want = sorted(
-        (r[0], r[1], int(r[2].timestamp() * 1e6), int(r[3].timestamp() * 1e6), r[4], r[5], r[6], r[7])
-        for r in rel.fetchall()
-    )
-    df = health.node_health_windows(spark, data_dir, 7200).select(
-        "profile_id", "node", F.unix_micros("window_start"), F.unix_micros("window_end"),
-        "probes", "ok_probes", "alive", "latency_ms",
-    )
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == want
+    for d in _dirs(data_dir):
+        rel = _duck(d, health.NODE_HEALTH_WINDOWS_SQL, ["probe_log"])
+        want = sorted(
+            (r[0], r[1], int(r[2].timestamp() * 1e6), int(r[3].timestamp() * 1e6), r[4], r[5], r[6], r[7])
+            for r in rel.fetchall()
+        )
+        df = health.node_health_windows(spark, d, 7200).select(
+            "profile_id", "node", F.unix_micros("window_start"), F.unix_micros("window_end"),
+            "probes", "ok_probes", "alive", "latency_ms",
+        )
+        got = sorted(tuple(r) for r in df.collect())
+        assert got == want
 
 
 def test_host_override_conflicts_equal_sql(spark, data_dir):
-    for d in (data_dir, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+    for d in _dirs(data_dir):
         want = sorted(tuple(r) for r in _duck(d, resolution.HOST_OVERRIDE_CONFLICTS_SQL, ["host_overrides"]).fetchall())
         got = sorted(tuple(r) for r in resolution.host_override_conflicts(spark, d).collect())
         assert got == want
