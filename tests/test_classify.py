@@ -168,3 +168,10 @@ def test_geoip_lookup_matches_ranges(spark, data_dir):
         d = brute.parse_ip(r["dst_ip"])
         a = d if d is not None else brute.parse_ip(r["resolved_ip"])
         assert got[r["request_id"]] == _country(tables, a), r
+
+
+def test_classify_on_odd_tables(spark):
+    # the odd copy of the tables carries nulls, repeated rows and repeated keys
+    import os
+
+    test_classify_on_logged_connections(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
