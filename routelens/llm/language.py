@@ -9,12 +9,12 @@ probabilities, so texts for which no language is likely can be rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .frames import free_name
@@ -73,15 +73,16 @@ def training_sample(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFram
     Every language gets an even share of `sample_docs`; one with fewer documents gives all it has.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    per_language = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    shares = per_language.select("lang", (F.lit(float(sample_docs)) / F.greatest(F.lit(1), F.count("*").over(Window.partitionBy())) / F.col("n")).alias("share"))
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().toLocalIterator()}
+    # one constant per language, as the model has them too; a join would move all texts
+    shares = F.from_json(F.lit(json.dumps({lang: sample_docs / len(counts) / n for lang, n in counts.items()})), "map<string, double>")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
 
     @F.arrow_udf("binary")
     def profile(texts: pa.Array) -> pa.Array:
         return pa.array([_profile(t.as_py()).astype(np.float16).tobytes() for t in texts], pa.binary())
 
-    return labelled.join(shares, "lang").where(place < F.col("share")).select("lang", profile("text").alias("profile"))
+    return labelled.where(place < F.element_at(shares, F.col("lang"))).select("lang", profile("text").alias("profile"))
 
 
 def train(sample: list[tuple[str, bytes]], epochs: int = 30, rate: float = 1.0, seed: int = 1) -> LanguageModel:
