@@ -1,7 +1,8 @@
-"""Shared helpers: reading tables, size-checked broadcasts and working folders."""
+"""Shared helpers: reading tables and working folders."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -9,12 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is shipped whole to every task.  Rule and
-# country indexes are tens of bytes per row, so this keeps a broadcast well
-# under 100 MB; bigger indexes take the shuffle path instead.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_by: list[str] | None = None) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``.
 
@@ -36,16 +31,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread_by: list[st
     return df
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count the rows of a lookup table and say whether it may be broadcast."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    """Hint a broadcast only for a side whose size has been checked."""
-    return F.broadcast(df) if small else df
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's).
 
@@ -66,13 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
-def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, name: str, source: str = "", fresh: bool = False) -> str:
     """Folder for a job's tables under the checkpoint root.
 
+    Each input folder `source` gets a folder of its own, so that results of one
+    input never mix with those of another.
     ``fresh`` gives a new, unique folder (for one-off runs such as streams
     that must start from an empty checkpoint).
     """
     parts = [checkpoint_root(spark), "routelens", name]
+    if source:
+        parts.append(hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
     if fresh:
         parts.append(uuid.uuid4().hex)
     return os.path.join(*parts)

@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 _GROUP = "[0-9a-f]{1,4}"
-IPV6_PATTERN = rf"^({_GROUP}:){{7}}{_GROUP}$|^(({_GROUP}:)*{_GROUP})?::(({_GROUP}:)*{_GROUP})?$"
-PREFIX_PATTERN = r"^(0|[1-9][0-9]{0,2})$"
+IPV6_PATTERN = rf"^({_GROUP}:){{7}}{_GROUP}\z|^(({_GROUP}:)*{_GROUP})?::(({_GROUP}:)*{_GROUP})?\z"
+PREFIX_PATTERN = r"^(0|[1-9][0-9]{0,2})\z"
 
 ADDRESS_TYPE = "struct<family:int,hi:bigint,lo:bigint>"
 
@@ -43,6 +43,11 @@ def _long(v: int) -> Column:
     return F.lit(v).cast("bigint")
 
 
+def _well_formed_ipv6(low: Column) -> Column:
+    """Whether lower-case text is an IPv6 address; "::" stands for at least one of the eight groups."""
+    return low.rlike(IPV6_PATTERN) & ((F.instr(low, "::") == 0) | (F.regexp_count(low, F.lit("[0-9a-f]+")) <= 7))
+
+
 def parse_ip(text) -> Column:
     """Address text -> struct(family, hi, lo), or null when malformed."""
     t = _col(text)
@@ -60,12 +65,10 @@ def parse_ip(text) -> Column:
     padded = F.concat(F.when(head, "0").otherwise(""), low, F.when(tail, "0").otherwise(""))
     colons = F.length(padded) - F.length(F.regexp_replace(padded, ":", ""))
     missing = F.lit(8) - colons
-    edge = (head | tail).cast("int")
     full = F.when(
         has_gap, F.regexp_replace(padded, "::", F.concat(F.lit(":"), F.repeat(F.lit("0:"), missing)))
     ).otherwise(low)
     hex32 = F.concat_ws("", F.transform(F.split(full, ":"), lambda g: F.lpad(g, 4, "0")))
-    ok6 = low.rlike(IPV6_PATTERN) & (~has_gap | (missing + edge >= 1))
     return F.when(
         t.rlike(IPV4_PATTERN),
         F.struct(
@@ -74,7 +77,7 @@ def parse_ip(text) -> Column:
             F.lit(0).cast("bigint").alias("lo"),
         ),
     ).when(
-        ok6,
+        _well_formed_ipv6(low),
         F.struct(
             F.lit(6).alias("family"),
             F.conv(F.substring(hex32, 1, 16), 16, -10).cast("bigint").alias("hi"),
@@ -168,13 +171,7 @@ def ip_family(text) -> Column:
     """
     t = _col(text)
     low = F.lower(t)
-    head = low.startswith("::").cast("int")
-    tail = low.endswith("::").cast("int")
-    colons = F.length(low) - F.length(F.regexp_replace(low, ":", ""))
-    missing = F.lit(8) - (colons + head + tail)
-    gap = F.instr(low, "::") > 0
-    ok6 = low.rlike(IPV6_PATTERN) & (~gap | (missing + head + tail >= 1))
-    return F.when(t.rlike(IPV4_PATTERN), F.lit(4)).when(ok6, F.lit(6))
+    return F.when(t.rlike(IPV4_PATTERN), F.lit(4)).when(_well_formed_ipv6(low), F.lit(6))
 
 
 def cidr_family(text) -> Column:
@@ -185,14 +182,8 @@ def cidr_family(text) -> Column:
     """
     t = _col(text)
     addr = F.lower(F.substring_index(t, "/", 1))
-    ok4 = t.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}/{_PREFIX4}$")
-    shape6 = t.rlike(r"^[0-9A-Fa-f:]+/" + _PREFIX6 + "$") & addr.rlike(IPV6_PATTERN)
-    head = addr.startswith("::").cast("int")
-    tail = addr.endswith("::").cast("int")
-    colons = F.length(addr) - F.length(F.regexp_replace(addr, ":", ""))
-    missing = F.lit(8) - (colons + head + tail)
-    gap = F.instr(addr, "::") > 0
-    ok6 = shape6 & (~gap | (missing + head + tail >= 1))
+    ok4 = t.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}/{_PREFIX4}\z")
+    ok6 = t.rlike(r"^[0-9A-Fa-f:]+/" + _PREFIX6 + r"\z") & _well_formed_ipv6(addr)
     return F.when(ok4, F.lit(4)).when(ok6, F.lit(6))
 
 
@@ -206,7 +197,7 @@ def with_cidr(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     a, p, addr, plen = (f"__cidr_{x}_{name}" for x in ("a", "p", "addr", "len"))
     t = F.col(text)
-    shaped = t.rlike(r"^[^/]*/[^/]*$")
+    shaped = t.rlike(r"^[^/]*/[^/]*\z")
     out = df.withColumn(a, F.when(shaped, F.substring_index(t, "/", 1))).withColumn(
         p, F.when(shaped, F.substring_index(t, "/", -1))
     )

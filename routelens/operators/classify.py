@@ -17,11 +17,10 @@ plain equi-joins:
   ``instr`` inside the task;
 * catch-all: the first valid MATCH rule per profile.
 
-The winner is ``least`` of the candidates.  While the indexes are small enough
-(checked by counting them), every probe is a broadcast hash join, so the
-requests are never shuffled and the whole chain stays in one code-generated
-stage, in batch and in streaming alike.  Larger indexes switch to deciding each
-distinct destination once with shuffle joins and joining the decisions back.
+The winner is ``least`` of the candidates.  The indexes are stored tables, so Spark
+knows their size: up to ``spark.sql.autoBroadcastJoinThreshold`` it sends them to
+all tasks and the requests are not shuffled, beyond it shuffles both sides.  The
+plan is the same for batches and for streams, where the indexes are static.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.common import BROADCAST_ROW_LIMIT, maybe_broadcast, stage
+from routelens.common import stage
 from routelens.functions.addresses import cidr_family, format_ip, parse_ip, prefix_masks, with_cidr
 from routelens.functions.hosts import host_suffix, label_count, normalize_host
 from routelens.operators.rules import action_of, valid_rules
@@ -135,7 +134,7 @@ def first_block(blocks, addr, extra=None) -> F.Column:
     return F.try_element_at(F.filter(bl, hit), F.lit(1))
 
 
-def probe_bucketed(df: DataFrame, addr_col: str, index: DataFrame, keys: list[str], hint: bool) -> DataFrame:
+def probe_bucketed(df: DataFrame, addr_col: str, index: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join `df` with a `bucket_blocks` index on ``keys``, family and bucket.
 
     Adds the matching bucket's ``blocks`` list (null when none); the caller
@@ -144,7 +143,7 @@ def probe_bucketed(df: DataFrame, addr_col: str, index: DataFrame, keys: list[st
     a = F.col(addr_col)
     probe = df.withColumn("_pf", a.getField("family")).withColumn("_pb", bucket_of(a.getField("hi")))
     idx = index.select(*keys, F.col("family").alias("_pf"), F.col("bucket").alias("_pb"), "blocks")
-    return probe.join(maybe_broadcast(idx, hint), keys + ["_pf", "_pb"], "left").drop("_pf", "_pb")
+    return probe.join(idx, keys + ["_pf", "_pb"], "left").drop("_pf", "_pb")
 
 
 @dataclass
@@ -159,7 +158,6 @@ class RuleIndex:
     has_geoip: bool
     targets: DataFrame
     geo: DataFrame | None
-    small: bool
     kinds: tuple = field(default=())
 
     @classmethod
@@ -168,7 +166,6 @@ class RuleIndex:
         parsed: DataFrame,
         geo: DataFrame | None = None,
         kinds=None,
-        limit: int = BROADCAST_ROW_LIMIT,
     ) -> "RuleIndex":
         """Build the indexes from `parse_rules` output (errors are skipped).
 
@@ -239,10 +236,7 @@ class RuleIndex:
         depths = sorted(r["key"] for r in rows if r["what"] == "host")
         has_geoip = sizes.get("geoip", 0) > 0
 
-        geo_idx, n_geo = None, 0
-        if geo is not None and has_geoip:
-            geo_idx, n_geo = country_index(geo)
-        small = max([n_geo] + list(sizes.values())) <= limit
+        geo_idx = country_index(geo) if geo is not None and has_geoip else None
         return cls(
             host=part("host", "profile_id", "pattern", "exact_no", "suffix_no"),
             depths=depths,
@@ -252,19 +246,13 @@ class RuleIndex:
             has_geoip=has_geoip,
             targets=part("targets", "profile_id", "rule_no", "kind", "target"),
             geo=geo_idx,
-            small=small,
             kinds=kinds,
         )
 
 
-def country_index(geo: DataFrame) -> tuple[DataFrame, int]:
-    """Country blocks bucketed for `probe_bucketed`, and the index's row count.
-
-    The table is written once under the checkpoint folder; its row count is
-    the size check before it is broadcast.
-    """
-    idx = stage(bucket_blocks(block_index(geo, "cidr", "country"), [], "prefix_len", ["country"]), "geo")
-    return idx, idx.count()
+def country_index(geo: DataFrame) -> DataFrame:
+    """Country blocks bucketed for `probe_bucketed`, written once under the checkpoint folder."""
+    return stage(bucket_blocks(block_index(geo, "cidr", "country"), [], "prefix_len", ["country"]), "geo")
 
 
 def prepare_requests(df: DataFrame) -> DataFrame:
@@ -279,70 +267,19 @@ def prepare_requests(df: DataFrame) -> DataFrame:
     return out.withColumn(_EFF, F.coalesce(F.col(_DST), F.col(_RES)))
 
 
-def _least(*cols):
-    return F.least(*cols) if len(cols) > 1 else cols[0]
-
-
-def host_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
-    """Add ``exact_no`` and ``suffix_no``: lowest matching exact / suffix rule."""
-    index = maybe_broadcast(idx.host.select("profile_id", "pattern", "exact_no", "suffix_no"), hint)
-    df = df.withColumn("_exact", F.lit(None).cast("int")).withColumn("_suffix", F.lit(None).cast("int"))
-    host = F.col(_HOST)
-    for d in idx.depths:
-        probe = df.withColumn("pattern", host_suffix(host, d))
-        joined = probe.join(index, ["profile_id", "pattern"], "left")
-        df = joined.select(
-            *[c for c in df.columns if c not in ("_exact", "_suffix")],
-            _least(F.col("_exact"), F.when(F.col("pattern") == host, F.col("exact_no"))).alias("_exact"),
-            _least(F.col("_suffix"), F.col("suffix_no")).alias("_suffix"),
-        )
-    return df.withColumnRenamed("_exact", "exact_no").withColumnRenamed("_suffix", "suffix_no")
-
-
-def profile_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
-    """Add ``keyword_no`` (lowest keyword found in the host) and ``default_no``."""
-    index = maybe_broadcast(idx.profiles, hint)
-    joined = df.join(index, "profile_id", "left")
-    host = F.col(_HOST)
-    hits = F.filter(F.col("keywords"), lambda kw: F.instr(host, kw.getField("pattern")) > 0)
-    kw_no = F.when(host.isNotNull(), F.try_element_at(hits, F.lit(1)).getField("rule_no"))
-    return joined.withColumn("keyword_no", kw_no).drop("keywords")
-
-
-def cidr_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
-    """Add ``cidr_no``: lowest block rule containing the address.
-
-    no-resolve rules see only ``dst_ip``; the others see ``dst_ip`` when it
-    parses, else ``resolved_ip``.
-    """
-    joined = probe_bucketed(df, _EFF, idx.cidr, ["profile_id"], hint)
-    dst_known = F.col(_DST).isNotNull()
-    hit = first_block("blocks", _EFF, lambda b: dst_known | ~b.getField("no_resolve"))
-    return joined.withColumn("cidr_no", hit.getField("ord").cast("int")).drop("blocks")
-
-
-def add_country(df: DataFrame, geo_index: DataFrame, addr_col: str, hint: bool) -> DataFrame:
+def add_country(df: DataFrame, geo_index: DataFrame, addr_col: str) -> DataFrame:
     """Add ``country`` of the block containing the address (blocks are disjoint)."""
-    joined = probe_bucketed(df, addr_col, geo_index, [], hint)
+    joined = probe_bucketed(df, addr_col, geo_index, [])
     return joined.withColumn("country", first_block("blocks", addr_col).getField("country")).drop("blocks")
 
 
-def geoip_candidates(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
-    """Add ``geoip_no``: lowest GEOIP rule naming the address's country."""
-    if not idx.has_geoip or idx.geo is None:
-        return df.withColumn("geoip_no", F.lit(None).cast("int"))
-    with_country = add_country(df, idx.geo, _EFF, hint)
-    index = maybe_broadcast(idx.geoip, hint)
-    return with_country.join(index, ["profile_id", "country"], "left").drop("country")
-
-
 def _view(df: DataFrame, stem: str) -> str:
     name = f"_rl_{stem}_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(name)
     return name
 
 
-def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
+def decide(df: DataFrame, idx: RuleIndex) -> DataFrame:
     """Add ``rule_no``: the lowest of all candidate rule numbers.
 
     The probe chain is written as one SQL statement (one left join per label
@@ -354,16 +291,14 @@ def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     host = _view(idx.host, "host")
     prof = _view(idx.profiles, "prof")
     cidr = _view(idx.cidr, "cidr")
-    joins, hints, cands = [], [], []
+    joins, cands = [], []
     for d in idx.depths:
         a = f"h{d}"
-        hints.append(a)
         joins.append(
             f"LEFT JOIN {host} {a} ON {a}.profile_id = f.profile_id "
             f"AND {a}.pattern = substring_index(f.{_HOST}, '.', -{d})"
         )
         cands += [f"{a}.suffix_no", f"CASE WHEN {a}.pattern = f.{_HOST} THEN {a}.exact_no END"]
-    hints.append("p")
     joins.append(f"LEFT JOIN {prof} p ON p.profile_id = f.profile_id")
     cands += [
         f"CASE WHEN f.{_HOST} IS NOT NULL THEN "
@@ -375,7 +310,6 @@ def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     # that bucket's short, rule-ordered block list
     eff = f"f.{_EFF}"
     bucket = f"shiftrightunsigned({eff}.hi, {64 - BUCKET_BITS})"
-    hints.append("cb")
     joins.append(
         f"LEFT JOIN {cidr} cb ON cb.profile_id = f.profile_id AND cb.family = {eff}.family AND cb.bucket = {bucket}"
     )
@@ -383,30 +317,18 @@ def decide(df: DataFrame, idx: RuleIndex, hint: bool) -> DataFrame:
     if idx.has_geoip and idx.geo is not None:
         geo = _view(idx.geo, "geo")
         geoip = _view(idx.geoip, "geoip")
-        hints += ["g", "gi"]
         joins.append(f"LEFT JOIN {geo} g ON g.family = {eff}.family AND g.bucket = {bucket}")
         country = f"{first_block_sql('g.blocks', eff)}.country"
         joins.append(f"LEFT JOIN {geoip} gi ON gi.profile_id = f.profile_id AND gi.country = {country}")
         cands.append("gi.geoip_no")
-    hint_sql = f"/*+ BROADCAST({', '.join(hints)}) */ " if hint else ""
     least = f"least({', '.join(cands)})" if len(cands) > 1 else cands[0]
-    sql = f"SELECT {hint_sql}f.*, CAST({least} AS INT) AS rule_no FROM {f} f " + " ".join(joins)
+    sql = f"SELECT f.*, CAST({least} AS INT) AS rule_no FROM {f} f " + " ".join(joins)
     return spark.sql(sql)
 
 
 def classify_prepared(prepared: DataFrame, idx: RuleIndex) -> DataFrame:
     """Classify a frame that already went through `prepare_requests`."""
-    keys = ["profile_id", _HOST, _DST, _RES, _EFF]
-    if idx.small:
-        decided = decide(prepared, idx, hint=True)
-        targets = F.broadcast(idx.targets)
-    else:
-        # decide each distinct destination once, then join the decisions back
-        dest = decide(prepared.select(*keys).distinct(), idx, hint=False)
-        cond = [prepared[k].eqNullSafe(dest[k]) for k in keys]
-        decided = prepared.join(dest, cond, "left").select(prepared["*"], dest["rule_no"])
-        targets = idx.targets
-    out = decided.join(targets, ["profile_id", "rule_no"], "left")
+    out = decide(prepared, idx).join(idx.targets, ["profile_id", "rule_no"], "left")
     out = out.withColumn("action", F.coalesce(action_of("target"), F.lit("unmatched")))
     return out.drop(_HOST, _DST, _RES, _EFF)
 
@@ -425,25 +347,14 @@ def classify(requests: DataFrame, parsed_rules: DataFrame, geo: DataFrame | None
 def match_kind(requests: DataFrame, parsed_rules: DataFrame, kinds, geo: DataFrame | None = None) -> DataFrame:
     """``request_id, rule_no`` of the lowest matching rule among `kinds` only."""
     idx = RuleIndex.build(parsed_rules, geo, kinds=kinds)
-    prepared = prepare_requests(requests)
-    if idx.small:
-        out = decide(prepared, idx, hint=True)
-    else:
-        keys = ["profile_id", _HOST, _DST, _RES, _EFF]
-        dest = decide(prepared.select(*keys).distinct(), idx, hint=False)
-        cond = [prepared[k].eqNullSafe(dest[k]) for k in keys]
-        out = prepared.join(dest, cond, "left").select(prepared["*"], dest["rule_no"])
-    return out.select("request_id", "rule_no")
-
-
-def geoip_lookup(requests: DataFrame, geo: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    return decide(prepare_requests(requests), idx).select("request_id", "rule_no")
+
+
+def geoip_lookup(requests: DataFrame, geo: DataFrame) -> DataFrame:
     """``request_id, ip, country``: country of ``dst_ip`` if it parses, else ``resolved_ip``.
 
-    The country table has a fixed size, so it is broadcast after a row count
-    check; ``ip`` is the address text that was looked up.
+    ``ip`` is the address that was looked up.
     """
-    geo_index, n_geo = country_index(geo)
-    small = n_geo <= limit
     df = requests.select(
         "request_id",
         parse_ip(F.col("dst_ip")).alias("_d"),
@@ -452,5 +363,5 @@ def geoip_lookup(requests: DataFrame, geo: DataFrame, limit: int = BROADCAST_ROW
         "resolved_ip",
     )
     df = df.select("request_id", F.coalesce("_d", "_r").alias(_EFF))
-    out = add_country(df, geo_index, _EFF, small)
+    out = add_country(df, country_index(geo), _EFF)
     return out.select("request_id", format_ip(F.col(_EFF)).alias("ip"), "country")

@@ -36,7 +36,7 @@ def load_profile_corpus(spark: SparkSession, base_dir: str, out_dir: str | None
     each profile's rows.  No password reaches any column.
     """
     prof = loaded_profiles(spark, base_dir)
-    out_dir = out_dir or job_dir(spark, "profile_corpus")
+    out_dir = out_dir or job_dir(spark, "profile_corpus", base_dir)
     tables = {
         "settings": P.settings(prof),
         "resolvers": P.resolvers(prof),
@@ -183,8 +183,11 @@ def expand_group_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     return walks.drop("repeat")
 
 
-def validate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every defect of every profile, one row per finding (profile_id, check, item)."""
+def validate_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every defect of every profile, one row per finding (profile_id, check, item).
+
+    The findings are written as a table to `out_dir`, in place of earlier ones.
+    """
     prof = loaded_profiles(spark, base_dir)
     rules = parse_rules(read_table(spark, base_dir, "rule_lines"))
     members = P.members(prof)
@@ -240,7 +243,9 @@ def validate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     out = load_error
     for part in (mode, bad_rule, unknown_target, unknown_member, dup_node, dup_group, cycle, no_match, early):
         out = out.unionByName(part)
-    return out
+    path = os.path.join(out_dir or job_dir(spark, "profile_findings", base_dir), "table")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def _select_members(prof: DataFrame) -> DataFrame:

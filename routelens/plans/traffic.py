@@ -74,7 +74,7 @@ def classify_connections(spark: SparkSession, base_dir: str, out_dir: str | None
     The result is written partitioned by UTC day (a rerun replaces those
     days) and read back, so later work starts from the stored table.
     """
-    out_dir = out_dir or os.path.join(job_dir(spark, "classified_connections"), "table")
+    out_dir = out_dir or os.path.join(job_dir(spark, "classified_connections", base_dir), "table")
     result = classified(spark, base_dir).select(*CLASSIFIED_COLUMNS, "ts")
     write_by_day(result, out_dir)
     return spark.read.parquet(out_dir).select(*CLASSIFIED_COLUMNS)
@@ -296,13 +296,13 @@ def geo_traffic_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_hosts_per_rule_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per profile, rule and day: exact requests and an HLL++ estimate of distinct hosts."""
+    """Per profile, rule and day: exact requests and a sketch-based estimate of distinct hosts."""
     return (
         _reports_base(spark, base_dir)
         .groupBy("profile_id", "rule_no", "day")
         .agg(
             F.count("*").alias("requests"),
-            F.approx_count_distinct("host_norm", rsd=0.01).alias("hosts_approx"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("host_norm", 14)).alias("hosts_approx"),
         )
     )
 

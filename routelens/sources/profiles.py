@@ -46,9 +46,6 @@ DOC_SCHEMA = (
     "rules:array<string>>"
 )
 
-# Largest profile file accepted; bigger bodies are reported as too_large.
-MAX_BODY_CHARS = 5_000_000
-
 
 def _int(v):
     return v if isinstance(v, int) and not isinstance(v, bool) else None
@@ -160,9 +157,6 @@ def parse_profile(profile_id: str, body: str | None) -> dict:
     if text.startswith("\ufeff"):
         text = text[1:]
     text = text.replace("\r\n", "\n")
-    if len(text) > MAX_BODY_CHARS:
-        row["error_class"] = "too_large"
-        return row
     if not text.strip():
         row["error_class"] = "empty"
         return row
