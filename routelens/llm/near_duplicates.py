@@ -26,6 +26,7 @@ WORDS = 5
 SIMILARITY = 0.8
 PLACES = 100
 BAND = 5  # places in a band; at similarity 0.8, all 20 bands miss a pair once in 2,800 times
+DRAWS = 3  # leaders of a bucket in each round after the first
 BATCH_WORDS = 500_000
 
 _SKETCH = pa.struct({"words": pa.binary(), "bands": pa.list_(pa.int64())})
@@ -145,12 +146,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
             "key", "doc", "reach", F.coalesce("root", "doc").alias("root")
         )
-        # the first leaders are the best connected ones; later ones change from round to round
-        chance = F.pmod(F.xxhash64("doc", "key", F.lit(turn)), F.lit(1000)) if turn else F.lit(1)
+        # the first leader of a bucket is the best connected document; later rounds draw several others
+        draws = [F.pmod(F.xxhash64("doc", "key", F.lit(turn), F.lit(i)), F.lit(1000)) for i in range(DRAWS)] if turn else [F.lit(1)]
+        best = [F.max(F.struct((F.col("reach") * draw).alias("rank"), "doc", "root")) for draw in draws]
         leaders = (
             placed.groupBy("key")
-            .agg(F.max(F.struct((F.col("reach") * chance).alias("rank"), "doc", "root")).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high"))
+            .agg(F.min("root").alias("low"), F.max("root").alias("high"), *[b.alias(f"leader{i}") for i, b in enumerate(best)])
             .where("low != high")
+            .select("key", F.explode(F.array(*[f"leader{i}" for i in range(len(best))])).alias("leader"))
             .select("key", F.col("leader.doc").alias("leader"), F.col("leader.root").alias("leader_root"))
         )
         pairs = written(placed.join(leaders, "key").where("root != leader_root").select("leader", "doc").distinct(), "pairs")
