@@ -139,6 +139,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     sketched = docs.where("doc_id is not null").select("doc_id", sketch("text").alias("sketch"))
     sketches = written(sketched.select("doc_id", "sketch.words", "sketch.bands"), "sketches")
     members = written(_buckets(sketches), "members")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members.select("doc").distinct(), "doc", "left_semi")
+    texts = written(texts, "texts")
     links = None
     groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
     turn = 0
@@ -157,11 +159,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             .select("key", F.col("leader.doc").alias("leader"), F.col("leader.root").alias("leader_root"))
         )
         pairs = written(placed.join(leaders, "key").where("root != leader_root").select("leader", "doc").distinct(), "pairs")
-        leading = docs.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
+        leading = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
         leading = written(leading.join(pairs.select("leader").distinct(), "leader"), "leaders")
         compared = (
-            docs.select(F.col("doc_id").alias("doc"), "text")
-            .join(pairs, "doc")
+            texts.join(pairs, "doc")
             .join(leading, "leader")
             .select("leader", "doc", compare("leader_text", "text").alias("similarity"))
         )
