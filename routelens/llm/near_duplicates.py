@@ -118,9 +118,8 @@ def _buckets(sketches: DataFrame) -> DataFrame:
 
     Texts with equal words are represented by their smallest doc_id.
     """
-    texts = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"))
-    bands = texts.join(sketches, (F.col("doc") == F.col("doc_id")) & (texts["words"] == sketches["words"]))
-    members = bands.select("doc", F.explode("bands").alias("key")).distinct()
+    texts = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
+    members = texts.select("doc", F.explode("bands").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(sizes, "key"), "buckets")
     return members.join(members.groupBy("doc").agg(F.sum("n").alias("reach")), "doc").select("key", "doc", "reach")
@@ -141,7 +140,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = written(_buckets(sketches), "members")
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members.select("doc").distinct(), "doc", "left_semi")
     texts = written(texts, "texts")
-    links = None
     groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
     turn = 0
     while True:
@@ -169,8 +167,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         found = written(compared.where(F.col("similarity") >= similarity).select(F.col("leader").alias("a"), F.col("doc").alias("b")), "found")
         if not found.head(1):
             break
-        links = found if links is None else links.unionByName(found)
-        groups = connect(links)
+        # groups found so far are stars, which new links join in few steps
+        groups = connect(found.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
         turn += 1
     first = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"))
     first = first.join(groups, F.col("doc") == F.col("node"), "left").select("words", F.coalesce("root", "doc").alias("group_id"))
