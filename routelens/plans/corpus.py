@@ -8,7 +8,6 @@ DataFrame.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,8 +34,20 @@ def load_profile_corpus(spark: SparkSession, base_dir: str, out_dir: str | None
     members and rules.  They are overwritten as a whole, so a rerun replaces
     each profile's rows.  No password reaches any column.
     """
-    prof = loaded_profiles(spark, base_dir)
-    out_dir = out_dir or job_dir(spark, "profile_corpus", base_dir)
+    return _store_corpus(loaded_profiles(spark, base_dir), out_dir or job_dir(spark, "profile_corpus", base_dir))
+
+
+def load_profile_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same for a folder tree of YAML files; profile_id is a file's path below the folder.
+
+    Files and folders whose names start with a dot or an underscore are not read.
+    """
+    prof = stage(P.load_profiles(P.read_profile_docs(spark, folder)), "profiles")
+    return _store_corpus(prof, out_dir or job_dir(spark, "profile_folder", folder))
+
+
+def _store_corpus(prof: DataFrame, out_dir: str) -> DataFrame:
+    """Write the tables split out of parsed profiles and return the status rows."""
     tables = {
         "settings": P.settings(prof),
         "resolvers": P.resolvers(prof),
@@ -133,54 +144,69 @@ def duplicate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _view(df: DataFrame, stem: str) -> str:
-    name = f"_rl_{stem}_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(name)
-    return name
+def _follow(walks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Walks (profile_id, start_group, member_nos, path, group_name) one member edge further."""
+    back = (F.col("member_kind") == "group") & F.array_contains("path", F.col("member"))
+    return walks.join(edges, ["profile_id", "group_name"]).select(
+        "profile_id",
+        "start_group",
+        F.concat("member_nos", F.array("member_no")).alias("member_nos"),
+        F.when(back, F.col("path")).otherwise(F.concat("path", F.array("member"))).alias("path"),
+        F.when(F.col("member_kind") != "group", F.col("member_kind")).when(back, "cycle").alias("end_kind"),
+        F.col("member").alias("group_name"),
+    )
 
 
 def group_walks(members: DataFrame) -> DataFrame:
-    """Every walk from a group along member edges, stopping at a non-group or a repeat.
+    """Every walk from a group along member edges, stopping at a non-group or before a repeat.
 
-    Columns: profile_id, start_group, member_nos, path, end_name, end_kind,
-    depth, repeat (the group a cycle would revisit, else null).
+    Columns: profile_id, start_group, member_nos, path, end_name, end_kind, depth.
+    Each pass follows all unfinished walks by one edge, so there are as many
+    passes as the deepest nesting has levels.
     """
-    spark = members.sparkSession
-    e = _view(members, "edges")
-    sql = f"""
-    WITH RECURSIVE walk(profile_id, start_group, member_nos, path, cur, end_kind, repeat, done) AS (
-      SELECT profile_id, group_name, array(member_no),
-             CASE WHEN member_kind = 'group' AND member = group_name THEN array(group_name)
-                  ELSE array(group_name, member) END,
-             member,
-             CASE WHEN member_kind <> 'group' THEN member_kind
-                  WHEN member = group_name THEN 'cycle' END,
-             CASE WHEN member_kind = 'group' AND member = group_name THEN member END,
-             member_kind <> 'group' OR member = group_name
-      FROM {e}
-      UNION ALL
-      SELECT w.profile_id, w.start_group, concat(w.member_nos, array(x.member_no)),
-             CASE WHEN x.member_kind = 'group' AND array_contains(w.path, x.member) THEN w.path
-                  ELSE concat(w.path, array(x.member)) END,
-             x.member,
-             CASE WHEN x.member_kind <> 'group' THEN x.member_kind
-                  WHEN array_contains(w.path, x.member) THEN 'cycle' END,
-             CASE WHEN x.member_kind = 'group' AND array_contains(w.path, x.member) THEN x.member END,
-             x.member_kind <> 'group' OR array_contains(w.path, x.member)
-      FROM walk w JOIN {e} x ON x.profile_id = w.profile_id AND x.group_name = w.cur
-      WHERE NOT w.done
+    edges = stage(members, "edges")
+    walks = edges.select(
+        "profile_id",
+        F.col("group_name").alias("start_group"),
+        F.array().cast("array<int>").alias("member_nos"),
+        F.array("group_name").alias("path"),
+        "group_name",
+    ).distinct()
+    done = None
+    while True:
+        walks = stage(_follow(walks, edges), "walks")
+        ended = walks.where("end_kind is not null")
+        done = ended if done is None else done.unionByName(ended)
+        walks = walks.where("end_kind is null").drop("end_kind")
+        if not walks.head(1):
+            break
+    return done.select(
+        "profile_id", "start_group", "member_nos", "path",
+        F.element_at("path", -1).alias("end_name"), "end_kind", (F.size("path") - 1).alias("depth"),
     )
-    SELECT profile_id, start_group, member_nos, path, element_at(path, -1) AS end_name, end_kind,
-           size(path) - 1 AS depth, repeat
-    FROM walk WHERE done
+
+
+def cyclic_groups(members: DataFrame) -> DataFrame:
+    """Groups (profile_id, start_group) that reach themselves along member edges.
+
+    Tracks which groups a group reaches, not by which paths, so deep nesting stays cheap.
     """
-    return spark.sql(sql)
+    steps = stage(
+        members.where("member_kind = 'group'").select("profile_id", "group_name", F.col("member").alias("reached")).distinct(),
+        "group_edges",
+    )
+    ahead = steps.select("profile_id", F.col("group_name").alias("reached"), F.col("reached").alias("next"))
+    known = new = steps.withColumnRenamed("group_name", "start_group")
+    while new.head(1):
+        further = new.join(ahead, ["profile_id", "reached"]).select("profile_id", "start_group", F.col("next").alias("reached"))
+        new = stage(further.distinct().join(known, ["profile_id", "start_group", "reached"], "left_anti"), "reached")
+        known = known.unionByName(new)
+    return known.where("start_group = reached").select("profile_id", "start_group")
 
 
 def expand_group_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every path from a group through nested groups to a node, stopping at cycles."""
-    walks = group_walks(P.members(loaded_profiles(spark, base_dir)))
-    return walks.drop("repeat")
+    return group_walks(P.members(loaded_profiles(spark, base_dir)))
 
 
 def validate_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,12 +248,7 @@ def validate_profiles(spark: SparkSession, base_dir: str, out_dir: str | None =
         grp.groupBy("profile_id", "group_name").count().where("count > 1")
         .select("profile_id", F.lit("duplicate_group").alias("check"), F.col("group_name").alias("item"))
     )
-    cycle = (
-        group_walks(members)
-        .where(F.col("repeat") == F.col("start_group"))
-        .select("profile_id", F.lit("cycle").alias("check"), F.col("start_group").alias("item"))
-        .distinct()
-    )
+    cycle = cyclic_groups(members).select("profile_id", F.lit("cycle").alias("check"), F.col("start_group").alias("item"))
     matches = valid.where(F.col("kind") == "MATCH")
     last = rules.groupBy("profile_id").agg(F.max("rule_no").alias("_last"))
     no_match = (
@@ -314,3 +335,23 @@ def pick_selected_members(spark: SparkSession, base_dir: str, as_of=None) -> Dat
     """Member used by each manual-select group: latest valid choice, else its first member."""
     prof = loaded_profiles(spark, base_dir)
     return selected_members(prof, read_table(spark, base_dir, "selector_log"), as_of)
+
+
+def choice_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intervals during which each recorded choice of a manual-select group was in force.
+
+    Choices of unknown groups or members end nothing; of several at one instant
+    the greatest member counts; repeating the member in force starts no interval.
+    """
+    members = _select_members(loaded_profiles(spark, base_dir)).select("profile_id", "group_name", "member")
+    choices = (
+        read_table(spark, base_dir, "selector_log")
+        .join(members, ["profile_id", "group_name", "member"])
+        .groupBy("profile_id", "group_name", "ts")
+        .agg(F.max("member").alias("member"))
+    )
+    in_order = Window.partitionBy("profile_id", "group_name").orderBy("ts")
+    changes = choices.withColumn("before", F.lag("member").over(in_order)).where("before is null or before != member")
+    return changes.select(
+        "profile_id", "group_name", F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"), "member"
+    )

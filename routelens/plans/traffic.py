@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routelens.common import job_dir, read_table, utc_day
+from routelens.functions.addresses import ip_family
 from routelens.functions.hosts import normalize_host, registrable_domain, url_host
 from routelens.operators.classify import RuleIndex, classify, geoip_lookup as lookup_country, match_kind
 from routelens.operators.rules import default_rules as first_match_rules
-from routelens.operators.rules import parse_rules
+from routelens.operators.rules import CIDR_KINDS, parse_rules, valid_rules
 
 CLASSIFIED_COLUMNS = ["request_id", "profile_id", "rule_no", "kind", "target", "action"]
 
@@ -242,8 +243,6 @@ def unmatched_host_discovery(spark: SparkSession, base_dir: str, k: int = 20) ->
 
 def top_hosts_per_action(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k hosts with the most bytes for each action, across all profiles."""
-    from pyspark.sql import Window
-
     per = (
         _reports_base(spark, base_dir)
         .where(F.col("host_norm").isNotNull())
@@ -340,8 +339,6 @@ def port_network_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_kind_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each profile's requests decided by each rule kind."""
-    from pyspark.sql import Window
-
     per = (
         _reports_base(spark, base_dir)
         .groupBy("profile_id", "kind")
@@ -349,3 +346,43 @@ def rule_kind_effectiveness(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     total = F.sum("requests").over(Window.partitionBy("profile_id"))
     return per.select("profile_id", "kind", "requests", "bytes", (F.col("requests") / total).alias("share"))
+
+
+def client_profile_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clients seen under several profiles on one UTC day, and how often they changed over."""
+    conn = load_connections(spark, base_dir).select("client_id", utc_day("ts").alias("day"), "ts", "request_id", "profile_id")
+    in_order = Window.partitionBy("client_id", "day").orderBy("ts", "request_id")
+    return (
+        conn.withColumn("before", F.lag("profile_id").over(in_order))
+        .groupBy("client_id", "day")
+        .agg(
+            F.array_sort(F.collect_set("profile_id")).alias("profile_ids"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("profile_id") != F.col("before")).alias("switches"),
+        )
+        .where(F.size("profile_ids") > 1)
+    )
+
+
+def dns_leak_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts that clients had to look up themselves before their traffic went through a node.
+
+    A profile's first address rule without no-resolve cannot be tested without a
+    lookup, so each connection by name that no earlier rule decides needed one.
+    """
+    needs_address = F.col("kind").isin(*CIDR_KINDS, "GEOIP") & ~F.col("no_resolve")
+    lookup = valid_rules(load_rules(spark, base_dir)).where(needs_address).groupBy("profile_id").agg(F.min("rule_no").alias("lookup_rule"))
+    by_name = classified(spark, base_dir).withColumn("host", normalize_host("host")).where(
+        F.col("host").isNotNull() & ip_family("dst_ip").isNull()
+    )
+    leaked = F.coalesce(F.col("action") == "group", F.lit(False))
+    return (
+        by_name.join(lookup, "profile_id")
+        .where("rule_no is null or rule_no >= lookup_rule")
+        .groupBy("profile_id", "host", "lookup_rule")
+        .agg(
+            F.count("*").alias("lookups"),
+            F.count_if(leaked).alias("leaked"),
+            F.sum(F.when(leaked, F.coalesce("bytes", F.lit(0))).otherwise(0)).cast("bigint").alias("bytes"),
+        )
+    )

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -205,14 +207,19 @@ def _parse_batches(batches):
 
 
 def read_profile_docs(spark, path: str) -> DataFrame:
-    """Read a folder of YAML files as ``profile_id`` (relative path) and ``body``."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    root = "file:" + os.path.abspath(path) if "://" not in path and not path.startswith("file:") else path
-    return raw.select(
-        F.regexp_replace(F.col("path"), "^" + root.rstrip("/") + "/", "").alias("profile_id"),
-        F.col("content").cast("string").alias("body"),
-        F.col("modificationTime").alias("fetched_at"),
-    )
+    """Read a folder tree of YAML files: profile_id (path below the folder), body and fetched_at (null for an empty file)."""
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root = (path if re.match(scheme, path) else os.path.abspath(path)).rstrip("/")
+    # the folder's own name is no pattern, whatever signs it holds
+    literal = re.sub(r"([\\{}\[\]*?])", r"\\\1", root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal)
+    below = len(re.sub(scheme, "", root)) + 2
+    profile_id = F.regexp_replace("path", scheme, "").substr(F.lit(below), F.length("path")).alias("profile_id")
+    docs = files.select(profile_id, F.col("content").cast("string").alias("body"), F.col("modificationTime").alias("fetched_at"))
+    # Spark lists empty files but does not read them
+    listed = spark.createDataFrame([(unquote(f),) for f in files.inputFiles()], "path string").select(profile_id)
+    empty = listed.join(docs.select("profile_id"), "profile_id", "left_anti")
+    return docs.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
 
 def load_profiles(docs: DataFrame) -> DataFrame:
