@@ -1,17 +1,19 @@
 """Group documents that are nearly the same, by the five-word runs they share.
 
 BagMinHash signatures are cut into bands; documents that agree in a band form a
-bucket.  Within a bucket every document is compared with one leader, the document
-that shares buckets with the most others, so the work stays in proportion to the
-bucket.  A comparison counts the common word runs of both whole texts.  Linked
-documents are merged into groups, and rounds with changing leaders follow for
-buckets that still hold several groups, until a round finds no further link.
+bucket.  Within a bucket every document is first compared with one leader, the
+document that shares buckets with the most others.  A comparison counts the common
+word runs of both whole texts.  Linked documents are merged into groups, and rounds
+with more and more new leaders follow for buckets that still hold several groups.  A
+document that has led a bucket is done there.  A bucket is finished when those not yet
+done are all in one group: then any two of its documents are in one group or were compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ WORDS = 5
 SIMILARITY = 0.8
 PLACES = 100
 BAND = 5  # places in a band; at similarity 0.8, all 20 bands miss a pair once in 2,800 times
-DRAWS = 3  # leaders of a bucket in each round after the first
+GROWTH = 16  # how many times more leaders a bucket gets from round to round
 BATCH_WORDS = 500_000
+HELD_RUNS = 2_000_000  # word runs that a comparing task keeps for the next pairs
 
 _SKETCH = pa.struct({"words": pa.binary(), "bands": pa.list_(pa.int64())})
 
@@ -80,15 +83,23 @@ def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _similarity(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The similarity of two texts; a leader's bag is kept while its pairs follow each other."""
-    leader, bag = None, np.empty(0, np.uint64)
+    """The similarity of two texts; bags are kept for the next pairs, which mostly repeat one of the texts."""
+    bags: dict[str, np.ndarray] = {}
+    held = 0
     for leaders, members in pairs:
         out = []
-        for a, b in zip(leaders, members):
-            if a.as_py() != leader:
-                leader = a.as_py()
-                bag = word_runs(split_words(leader))
-            out.append(bag_similarity(bag, word_runs(split_words(b.as_py()))))
+        for pair in zip(leaders, members):
+            two = []
+            for text in (side.as_py() for side in pair):
+                bag = bags.get(text)
+                if bag is None:
+                    bag = word_runs(split_words(text))
+                    if held + len(bag) > HELD_RUNS:
+                        bags, held = {}, 0
+                    bags[text] = bag
+                    held += len(bag)
+                two.append(bag)
+            out.append(bag_similarity(*two))
         yield pa.array(out, pa.float64())
 
 
@@ -125,6 +136,35 @@ def _buckets(sketches: DataFrame) -> DataFrame:
     return members.join(members.groupBy("doc").agg(F.sum("n").alias("reach")), "doc").select("key", "doc", "reach")
 
 
+def _unfinished(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """The members (key, doc, reach) of buckets that hold several groups, with root and leads.
+
+    The first leader of a bucket is its best connected document.  Later ones are
+    drawn outside the bucket's largest group, GROWTH times more in every turn, so
+    that after a few turns all of them have led.
+    """
+    placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "key", "doc", "reach", F.coalesce("root", "doc").alias("root")
+    )
+    parts = placed.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("reach").alias("most"), F.max_by("doc", "reach").alias("best"))
+    buckets = (
+        parts.groupBy("key")
+        .agg(
+            F.count("*").alias("parts"),
+            (F.sum("n") - F.max("n")).alias("outside"),
+            F.max_by("root", "n").alias("largest"),
+            F.max_by("best", "most").alias("first"),
+        )
+        .where("parts > 1")
+    )
+    if turn:
+        draw = F.pmod(F.xxhash64("doc", "key", F.lit(turn)), F.lit(2**20))
+        leads = (F.col("root") != F.col("largest")) & (draw * F.col("outside") < F.lit(float(GROWTH**turn * 2**20)))
+    else:
+        leads = F.col("doc") == F.col("first")
+    return placed.join(buckets, "key").select("key", "doc", "reach", "root", leads.alias("leads"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, group_id and kept.
 
@@ -141,35 +181,33 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members.select("doc").distinct(), "doc", "left_semi")
     texts = written(texts, "texts")
     groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
-    turn = 0
-    while True:
-        placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
-            "key", "doc", "reach", F.coalesce("root", "doc").alias("root")
-        )
-        # the first leader of a bucket is the best connected document; later rounds draw several others
-        draws = [F.pmod(F.xxhash64("doc", "key", F.lit(turn), F.lit(i)), F.lit(1000)) for i in range(DRAWS)] if turn else [F.lit(1)]
-        best = [F.max(F.struct((F.col("reach") * draw).alias("rank"), "doc", "root")) for draw in draws]
-        leaders = (
-            placed.groupBy("key")
-            .agg(F.min("root").alias("low"), F.max("root").alias("high"), *[b.alias(f"leader{i}") for i, b in enumerate(best)])
-            .where("low != high")
-            .select("key", F.explode(F.array(*[f"leader{i}" for i in range(len(best))])).alias("leader"))
-            .select("key", F.col("leader.doc").alias("leader"), F.col("leader.root").alias("leader_root"))
+    tried = None
+    for turn in count():
+        placed = written(_unfinished(members, groups, turn), "placed")
+        if not placed.head(1):
+            break
+        leaders = placed.where("leads").select("key", F.col("doc").alias("leader"), F.col("root").alias("leader_root"))
+        pairs = placed.join(leaders, "key").where("root != leader_root").select(
+            "leader", F.least("leader", "doc").alias("a"), F.greatest("leader", "doc").alias("b")
         )
-        pairs = written(placed.join(leaders, "key").where("root != leader_root").select("leader", "doc").distinct(), "pairs")
+        pairs = pairs.groupBy("a", "b").agg(F.min("leader").alias("leader"))
+        pairs = pairs.withColumn("doc", F.when(F.col("leader") == F.col("a"), F.col("b")).otherwise(F.col("a")))
+        if tried is not None:  # pairs meet again in other buckets
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = written(pairs, "pairs")
+        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
         leading = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
         leading = written(leading.join(pairs.select("leader").distinct(), "leader"), "leaders")
         compared = (
             texts.join(pairs, "doc")
             .join(leading, "leader")
-            .select("leader", "doc", compare("leader_text", "text").alias("similarity"))
+            .select("a", "b", compare("leader_text", "text").alias("similarity"))
         )
-        found = written(compared.where(F.col("similarity") >= similarity).select(F.col("leader").alias("a"), F.col("doc").alias("b")), "found")
-        if not found.head(1):
-            break
-        # groups found so far are stars, which new links join in few steps
-        groups = connect(found.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        turn += 1
+        found = written(compared.where(F.col("similarity") >= similarity).select("a", "b"), "found")
+        if found.head(1):
+            # groups found so far are stars, which new links join in few steps
+            groups = connect(found.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        members = placed.where("not leads").select("key", "doc", "reach")
     first = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"))
     first = first.join(groups, F.col("doc") == F.col("node"), "left").select("words", F.coalesce("root", "doc").alias("group_id"))
     rows = sketches.select("doc_id", "words").join(first, "words", "left")

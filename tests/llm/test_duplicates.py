@@ -38,6 +38,18 @@ def test_signatures_estimate_weighted_similarity():
         assert abs((one == two).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.04
 
 
+def _components(texts, similarity):
+    """The smallest place in each text's group, by comparing all pairs."""
+    bags = [word_runs(split_words(t)) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if bag_similarity(bags[i], bags[j]) >= similarity:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
 def test_near_duplicates_equal_components_of_all_pairs(spark):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(3000)]
@@ -49,15 +61,23 @@ def test_near_duplicates_equal_components_of_all_pairs(spark):
             for at in rng.sample(range(150), rng.choice([0, 1, 2, 12])):
                 copy[at] = rng.choice(words)
             texts.append(" ".join(copy))
-    bags = [word_runs(split_words(t)) for t in texts]
-    root = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if bag_similarity(bags[i], bags[j]) >= 0.8:
-                low, high = sorted((root[i], root[j]))
-                root = [low if r == high else r for r in root]
     got = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts, 0)).collect()}
-    assert got == dict(enumerate(root))
+    assert got == dict(enumerate(_components(texts, 0.8)))
+
+
+def test_near_duplicates_links_every_pair_of_a_crowded_bucket(spark):
+    # copies that all share buckets, though only few pairs are similar enough
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    base = rng.choices(words, k=300)
+    texts = []
+    for _ in range(60):
+        copy = list(base)
+        for at in rng.sample(range(300), 2):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    got = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts, 0), 0.9).collect()}
+    assert got == dict(enumerate(_components(texts, 0.9))) and len(set(got.values())) > 5
 
 
 def test_near_duplicates_of_odd_texts(spark):
