@@ -8,7 +8,7 @@ take the label of the nearest judged neighbour.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -40,6 +40,8 @@ BLOCKS = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text a reader never sees as text.
 UNSEEN = frozenset("applet canvas head iframe noscript object script style svg template textarea title".split())
+# Elements that a page's head may hold; any other one ends it, as its end tag can be left out.
+HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that hold no part of an article.
 ASIDE = frozenset("aside button dialog fieldset footer form menu nav select".split())
 # Words of class names, ids and roles that mark such parts.
@@ -67,6 +69,19 @@ class Block:
     linked: int  # characters inside links
     aside: bool  # inside an element that holds no article text
     region: int  # 2: inside an article element, 1: inside the page's main element, 0: elsewhere
+    wrapped: bool  # inside an article or main element that a form or an element with such a name encloses
+
+
+@dataclass(frozen=True)
+class _Element:
+    """An open element, with what it takes over from those around it."""
+
+    tag: str = ""
+    aside: bool = False  # by its kind
+    named: bool = False  # by a class name, id or role, or as a form
+    wrapped: bool = False
+    region: int = 0
+    unseen: bool = False
 
 
 def _names(attributes: dict[str, str]) -> set[str]:
@@ -86,7 +101,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # tag, aside, region, unseen
+        self.open: list[_Element] = []
         self.parts: list[str] = []
         self.linked = 0
         self.links = 0
@@ -94,43 +109,59 @@ class _Blocks(HTMLParser):
     def _end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            _, aside, region, _ = self.open[-1] if self.open else ("", False, 0, False)
-            self.blocks.append(Block(text, self.linked, aside, region))
+            around = self._around()
+            self.blocks.append(Block(text, self.linked, around.aside or around.named, around.region, around.wrapped))
         self.parts, self.linked = [], 0
 
+    def _around(self) -> _Element:
+        return self.open[-1] if self.open else _Element()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end_block()
         elif tag == "br":
             self.parts.append(" ")
         if tag in EMPTY:
             return
-        _, aside, region, unseen = self.open[-1] if self.open else ("", False, 0, False)
+        around = self._around()
+        aside, named, wrapped, region = around.aside, around.named, around.wrapped, around.region
         values = {k: (v or "").lower() for k, v in attrs}
         names = _names(values) if values else frozenset()
+        main = tag == "main" or values.get("role") == "main"
+        if tag == "article" or main:
+            named, wrapped = False, wrapped or named
         if tag not in ("html", "body", "main"):
-            aside = aside or tag in ASIDE or not names.isdisjoint(ASIDE_NAMES) or "hidden" in values
-            aside = aside or not region and (tag == "header" or not names.isdisjoint(HEADER_NAMES))
+            aside = aside or tag in ASIDE and tag != "form" or "hidden" in values or not region and tag == "header"
+            named = named or tag == "form" or not names.isdisjoint(ASIDE_NAMES)
+            named = named or not region and not names.isdisjoint(HEADER_NAMES)
         if tag == "article":
             region = 2
-        elif tag == "main" or values.get("role") == "main":
+        elif main:
             region = max(region, 1)
         self.links += tag == "a"
-        self.open.append((tag, aside, region, unseen or tag in UNSEEN))
+        self.open.append(_Element(tag, aside, named, wrapped, region, around.unseen or tag in UNSEEN))
+
+    def _end_head(self):
+        if self._around().tag == "head":
+            self.open.pop()
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, *_ in self.open[i:])
+            if self.open[i].tag == tag:
+                self.links -= sum(e.tag == "a" for e in self.open[i:])
                 del self.open[i:]
                 break
-            if tag not in BLOCKS and self.open[i][0] in BLOCKS:
+            if tag not in BLOCKS and self.open[i].tag in BLOCKS:
                 break  # a stray end tag does not reach beyond its block
 
     def handle_data(self, data):
-        if self.open and self.open[-1][3]:
+        if data.strip():
+            self._end_head()
+        if self._around().unseen:
             return
         self.parts.append(data)
         if self.links:
@@ -159,8 +190,22 @@ def _judged(block: Block, region: int) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one line per block; an empty string for a page without one."""
+    """The article of a page, one line per block; an empty string for a page without one.
+
+    An article inside a form or an element named like a side part may be a teaser
+    or the page's own.  It counts where no other article element holds text and
+    it is longer than what the page has without it.
+    """
     blocks = page_blocks(html or "")
+    free = [replace(b, aside=b.aside or b.wrapped) for b in blocks]
+    text = _article(free)
+    if free != blocks and not any(b.region == 2 and not b.aside for b in free):
+        text = max(text, _article(blocks), key=len)
+    return text
+
+
+def _article(blocks: list[Block]) -> str:
+    """The blocks that hold main text, one line each."""
     # the innermost kind of region that holds text is where the article is
     region = max((b.region for b in blocks if not b.aside), default=0)
     labels = [_judged(b, region) for b in blocks]

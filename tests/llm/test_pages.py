@@ -18,6 +18,20 @@ def test_article_without_its_surroundings():
     assert [html_text.main_text(t) for t in (None, "", "text", "<p")] == ["", "", "text", ""]
 
 
+def test_article_survives_what_encloses_it():
+    prose = "This is the story of a man who was in the house and it is long. " * 3
+    article = f"<article><p>{prose}</p><form>Your name</form></article>"
+    for page in (
+        f"<html><head><title>T</title><body>{article}</body></html>",
+        f"<head><meta charset=utf-8><p>{prose}</p>",
+        f"<body><form action='/'><div>Menu</div>{article}</form></body>",
+        f"<body><div class='content-with-sidebar'><main><p>{prose}</p></main></div></body>",
+        f"<body>{article}<div class='related'><article><p>{prose * 2}</p></article></div></body>",
+        f"<body><p>{prose}</p><div class='related'><article>A teaser</article></div></body>",
+    ):
+        assert html_text.main_text(page) == prose.strip()
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, PAGE), (1, None, PAGE), (2, "u", None)], "page_id bigint, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in html_text.page_texts(pages).collect()) == [(1, 34), (1, 34), (2, 0)]
