@@ -8,6 +8,7 @@ weights of its sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routelens.llm.contamination import drop_contaminated
 from routelens.llm.exact_duplicates import drop_exact_duplicates
@@ -38,8 +39,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with `copies`, how often the mix takes each, and the figures behind that."""
-    return docs.join(mix_sources(docs), "doc_id")
+    """Each document as often as the mix takes it, numbered by `copy` from 1, with the figures behind that."""
+    taken = mix_sources(docs).where("copies > 0")
+    return docs.join(taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))), "doc_id")
 
 
 STAGES = [

@@ -1,11 +1,30 @@
 import os
+from collections import Counter
 
 import corpus_pipeline
+from routelens.llm.mixing import mix_sources
 
 
-def test_stages_keep_the_columns_and_drop_copies(spark):
+def test_stages_keep_the_columns_and_drop_copies(spark, monkeypatch):
+    reached = []
+
+    def mix(spark, docs, folder, stage=corpus_pipeline.mix):
+        reached.append(docs)
+        return stage(spark, docs, folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("source mixing", mix)])
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.columns[: len(docs.columns)] == docs.columns
-    assert 0.8 * docs.count() < mixed.count() < docs.where("text is not null").count()
+    assert 0.8 * docs.count() < reached[0].count() < docs.where("text is not null").count()
+
+
+def test_mix_holds_each_document_as_often_as_it_is_taken(spark):
+    rows = [(i, "w " * (1 + i * 37 % 50), f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    copies = {r.doc_id: r.copies for r in mix_sources(docs).collect()}
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert set(copies.values()) == {0, 1, 2}
+    assert Counter(r.doc_id for r in mixed) == Counter(copies)
+    assert len({(r.doc_id, r.copy) for r in mixed}) == len(mixed)
