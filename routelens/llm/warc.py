@@ -24,6 +24,7 @@ BATCH_BYTES = 32_000_000
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_MEMBER = re.compile(rb"\x1f\x8b\x08")
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -126,56 +127,80 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | str:
     }, end + len(_END)
 
 
-def _unpack(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at `at` and where it ends; None when it is damaged."""
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at `at` gives, where reading it ended, and whether it is whole."""
     stream, parts, fed = zlib.decompressobj(31), [], at
-    try:
-        while not stream.eof:
-            if fed >= len(data):
-                return None
+    while not stream.eof:
+        if fed >= len(data):
+            return b"".join(parts), len(data), False
+        try:
             parts.append(stream.decompress(data[fed : fed + 65536]))
-            fed += 65536
-    except zlib.error:
-        return None
-    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data)
+        except zlib.error:
+            # once more, and byte by byte at the end, for what lies before the damage
+            again = zlib.decompressobj(31)
+            again.decompress(data[at:fed])
+            try:
+                while True:
+                    parts.append(again.decompress(data[fed : fed + 1]))
+                    fed += 1
+            except zlib.error:
+                return b"".join(parts), fed, False
+        fed += 65536
+    return b"".join(parts), min(fed, len(data)) - len(stream.unused_data), True
+
+
+def _member_rows(content: bytes) -> list[dict | str]:
+    """The valid records of an unpacked member in order; what is wrong stands for each stretch between them."""
+    rows: list[dict | str] = []
+    at = 0
+    while at < len(content):
+        parsed = _parse(content, at)
+        if not isinstance(parsed, str):
+            rows.append(parsed[0])
+            at = parsed[1]
+            continue
+        if not rows or not isinstance(rows[-1], str):
+            rows.append(parsed)
+        start = _VERSION.search(content, at + 1)
+        at = start.start() if start else len(content)
+    return rows
 
 
 def read_records(data: bytes) -> Iterator[dict]:
     """All valid records of an archive in order, packed or plain, and the gaps between them.
 
     Every row has `offset` and `length` in the archive; a gap has `problem` too and nothing else.
+    Records and gaps inside a gzip member have the place of the member, up to where it could be read.
     """
     at, gap, problem = 0, None, ""
     while at < len(data):
-        found: list[dict] = []
+        whole = True
         if data.startswith(b"\x1f\x8b", at):
-            member = _unpack(data, at)
-            wrong, end = ("damaged gzip member", at) if member is None else ("", member[1])
-            inner = 0
-            while member and inner < len(member[0]) and not wrong:
-                parsed = _parse(member[0], inner)
-                if isinstance(parsed, str):
-                    wrong = parsed
-                else:
-                    found.append(parsed[0] | {"offset": at, "length": end - at})
-                    inner = parsed[1]
+            content, end, whole = _unpack(data, at)
+            rows = _member_rows(content)
+            if not whole and rows and isinstance(rows[-1], str):
+                rows.pop()  # the damage itself, reported below
         else:
             parsed = _parse(data, at)
-            wrong, end = (parsed, at) if isinstance(parsed, str) else ("", parsed[1])
-            if not wrong:
-                found.append(parsed[0] | {"offset": at, "length": end - at})
-        if wrong and not found:
-            gap, problem = (at, wrong) if gap is None else (gap, problem)
+            rows, end = ([parsed], at) if isinstance(parsed, str) else ([parsed[0]], parsed[1])
+        if not any(isinstance(row, dict) for row in rows) and (rows or not whole):
+            if gap is None:
+                gap, problem = at, rows[0] if whole else "damaged gzip member"
             start = _START.search(data, at + 1)
             at = start.start() if start else len(data)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        yield from found
-        if wrong:  # the rest of a member behind its valid records
-            yield {"offset": at, "length": end - at, "problem": wrong}
-        at = end
+        for row in rows:
+            yield (row if isinstance(row, dict) else {"problem": row}) | {"offset": at, "length": end - at}
+        if whole:
+            at = end
+        else:
+            # reading may have run on into later members, so only members are searched for up to its end
+            gap, problem = at, "damaged gzip member"
+            start = _MEMBER.search(data, at + 1, end) or _START.search(data, end)
+            at = start.start() if start else len(data)
     if gap is not None:
         yield {"offset": gap, "length": at - gap, "problem": problem}
 

@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 
 from routelens.llm import html_text, url_filter, warc
 from routelens.llm.frames import shared_folder
@@ -76,3 +77,18 @@ def test_damaged_archives_lose_only_the_damaged_records():
         assert [r.get("record_id") for r in rows] == ["<0>", None, "<2>", "<3>"]
         assert (rows[1]["offset"], rows[1]["length"]) == (len(parts[0]), len(broken))
     assert list(warc.read_records(b"")) == []
+
+
+def test_damage_in_a_member_of_many_records_spares_the_others():
+    records = [_record(i, random.Random(i).randbytes(30_000).hex().encode()) for i in range(5)]
+    # deliberately damaged: one payload changed before packing
+    faulty = gzip.compress(b"".join([records[0], records[1][:-5] + b"?" + records[1][-4:], *records[2:]]))
+    rows = list(warc.read_records(faulty))
+    assert [r.get("record_id") for r in rows] == ["<0>", None, "<2>", "<3>", "<4>"] and "digest" in rows[1]["problem"]
+    # deliberately damaged: the packed data cut off, or its end overwritten, with another member behind it
+    packed = gzip.compress(b"".join(records))
+    for broken in (packed[: len(packed) // 2], packed[:-8] + b"\x00" * 8):
+        rows = list(warc.read_records(broken + gzip.compress(_record(9, b"next"))))
+        found = [r["record_id"] for r in rows if "problem" not in r]
+        assert found[:2] == ["<0>", "<1>"] and found[-1] == "<9>" and len(found) == len(set(found))
+        assert [r["problem"] for r in rows if "problem" in r] == ["damaged gzip member"]
