@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import contamination, exact_duplicates, html_text, language, mixing, near_duplicates, personal_data, secret_scan, warc
+from . import contamination, exact_duplicates, html_text, language, mixing, near_duplicates, personal_data, resampling, secret_scan, toxicity, warc
 from .frames import shared_folder
 
 
@@ -56,3 +56,13 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secret_scan.secret_report(_table(spark, base_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones that are not held out."""
+    return toxicity.toxicity_report(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def draw_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A draw of the documents whose words are most like those of the benchmark texts."""
+    return resampling.resample(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
