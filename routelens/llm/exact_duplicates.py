@@ -1,9 +1,10 @@
 """Group documents whose texts are the same apart from white space.
 
-Groups form in two steps, so that a text with very many copies never meets in
-one task: copies are combined inside each task and then per salt, and the
-winners of the salts are combined once more.  Both steps group by the whole
-normalised text; the digest in front of it only makes comparing cheap.
+Digests are counted first, so that only texts whose digest occurs again have to move.
+Groups of these form in two steps, so that a text with very many copies never meets in
+one task: copies are combined inside each task and then per salt, and the winners of
+the salts are combined once more.  Both steps group by the whole normalised text; the
+digest in front of it only makes comparing cheap.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import free_name
+from .frames import free_name, written
 
 SALTS = 32
 
@@ -41,15 +42,24 @@ def _preference(text: Column, doc_id: Column) -> Column:
     return (chars * F.lit(_STEP) + rest).cast("decimal(38,0)")
 
 
-def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row per distinct normalised text of `docs` (doc_id bigint, text): digest, keep_id, group_size."""
+def _digests(docs: DataFrame) -> DataFrame:
+    """doc_id and digest of every row, stored."""
+    return written(docs.select("doc_id", _digest(normalised(F.col("text"))).alias("digest")), "digests")
+
+
+def copy_groups(docs: DataFrame, digests: DataFrame, salts: int = SALTS) -> DataFrame:
+    """The texts of `docs` (doc_id bigint, text) that occur more than once: digest, keep_id, group_size."""
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt")
+    counts = digests.groupBy("digest", salt).agg(F.count("*").alias("n")).groupBy("digest").agg(F.sum("n").alias("n"))
+    repeated = written(counts.where("n > 1").select("digest"), "repeated")
     text = normalised(F.col("text"))
     rows = docs.select(
         _digest(text).alias("digest"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"),
+        salt,
         text.alias("content"),
         _preference(F.col("text"), F.col("doc_id")).alias("best"),
     )
+    rows = rows.join(repeated, "digest", "left_semi")
     salted = rows.groupBy("digest", "salt", "content").agg(F.count("*").alias("n"), F.max("best").alias("best"))
     whole = salted.groupBy("digest", "content").agg(F.sum("n").alias("group_size"), F.max("best").alias("best"))
     keep = F.lit(_LAST) - F.col("best") % F.lit(_STEP)
@@ -64,19 +74,35 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     doc_id count in group_size and are judged alike; rows without a doc_id are
     counted too and never kept.  Other columns are ignored.
     """
-    groups = copy_groups(docs, salts)
-    rows = docs.select("doc_id", _digest(normalised(F.col("text"))).alias("digest"))
-    return rows.join(groups, "digest").select(
+    digests = _digests(docs)
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return digests.join(copy_groups(docs, digests, salts), "digest", "left").select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        keep.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
+        F.coalesce(F.col("doc_id") == keep, F.lit(False)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """`docs` with one document of each group of equal texts, columns unchanged."""
-    keep = free_name(docs, "keep_id")
-    kept = copy_groups(docs, salts).select(F.col("keep_id").alias(keep))
-    return docs.join(kept, docs["doc_id"] == kept[keep], "left_semi")
+    """`docs` with one row of each group of equal texts, columns unchanged.
+
+    Where rows repeat the kept doc_id one of them stays, and so does one row of a group without any doc_id.
+    """
+    digests = _digests(docs)
+    judged = written(digests.join(copy_groups(docs, digests, salts), "digest"), "judged")
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    several = judged.where(stays).groupBy("doc_id", "digest").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", "digest")
+    several = written(several, "several")
+    digest, id_, text = (free_name(docs, n) for n in ("digest", "id", "same"))
+    rows = docs.withColumn(digest, _digest(normalised(F.col("text"))))
+
+    def matching(judgements: DataFrame, how: str) -> DataFrame:
+        right = judgements.select(F.col("doc_id").alias(id_), F.col("digest").alias(text))
+        return rows.join(right, (rows[digest] == right[text]) & rows["doc_id"].eqNullSafe(right[id_]), how)
+
+    kept = matching(judged.where(~stays).select("doc_id", "digest").unionByName(several), "left_anti")
+    if several.head(1):
+        kept = kept.unionByName(matching(several, "left_semi").dropDuplicates([digest]))
+    return kept.drop(digest)

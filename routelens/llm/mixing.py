@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import written
+from .frames import free_name, written
 
 SHARE = 1.5
 WEIGHTS = (3, 1, 2)
@@ -27,10 +27,13 @@ TOLERANCE = 1e-6
 MAX_STEPS = 60
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size, the number of words between white space; a null text has none."""
+def document_sizes(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """doc_id, source, size and row of every row; size is the number of words between white space, 0 for a null text.
+
+    `row` tells rows apart; unless it is given, the rows are numbered, which holds once the result is stored.
+    """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", "source", words.cast("bigint").alias("size"))
+    return docs.select("doc_id", "source", words.cast("bigint").alias("size"), (F.monotonically_increasing_id() if row is None else row).alias("row"))
 
 
 def source_targets(
@@ -137,7 +140,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
     so neighbours are of nearly equal size and a source's words stay near the sum of its rates.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(F.col("source_docs") / SLOT_ROWS)))
-    order = Window.partitionBy("source", "slot").orderBy(F.desc("size"), "doc_id")
+    order = Window.partitionBy("source", "slot").orderBy(F.desc("size"), "doc_id", "row")
     upto = F.sum("units").over(order.rowsBetween(Window.unboundedPreceding, 0)) + UNIT // 2
     return (
         rated.withColumn("slot", slot)
@@ -148,7 +151,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
 
 
 def _corrections(rounded: DataFrame, most: int) -> DataFrame:
-    """doc_id and change (1 or -1) for a few documents per source, which bring its words close to the target.
+    """row and change (1 or -1) for a few documents per source, which bring its words close to the target.
 
     Long documents leave a small source off by up to half a document.  Each source
     offers a few documents of every size class; from long to short, one is taken
@@ -157,10 +160,10 @@ def _corrections(rounded: DataFrame, most: int) -> DataFrame:
     gap = rounded.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
     open_ = F.when(F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
     offered = (
-        _by_source(rounded.select("source", "doc_id", "size", "copies"), gap)
+        _by_source(rounded.select("source", "doc_id", "row", "size", "copies"), gap)
         .where((F.col("size") > 0) & (F.col("size") <= F.abs("gap")) & open_)
         .groupBy("source", "gap", F.floor(2 * F.log2("size")).alias("class"), F.pmod(F.xxhash64("doc_id"), F.lit(4)).alias("part"))
-        .agg(F.max(F.struct("size", "doc_id")).alias("doc"))
+        .agg(F.max(F.struct("size", "doc_id", "row")).alias("doc"))
         .groupBy("source", "gap")
         .agg(F.sort_array(F.collect_list("doc"), asc=False).alias("offered"))
     )
@@ -170,10 +173,25 @@ def _corrections(rounded: DataFrame, most: int) -> DataFrame:
         start,
         lambda s, d: F.when(
             d["size"] <= s["rest"],
-            F.struct((s["rest"] - d["size"]).alias("rest"), F.concat(s["taken"], F.array(d["doc_id"])).alias("taken")),
+            F.struct((s["rest"] - d["size"]).alias("rest"), F.concat(s["taken"], F.array(d["row"])).alias("taken")),
         ).otherwise(s),
     )["taken"]
-    return offered.select(F.explode(chosen).alias("doc_id"), F.signum("gap").cast("bigint").alias("change"))
+    return offered.select(F.explode(chosen).alias("row"), F.signum("gap").cast("bigint").alias("change"))
+
+
+def _mixed(sizes: DataFrame, share: float, weights: Sequence[int], most: int) -> DataFrame:
+    """`sizes` with size, source_size, target, copies and rate."""
+    cells = written(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
+    targets = source_targets(cells, share, weights, most)
+    solved = solve_multipliers(cells, targets, most)
+    count = cells.groupBy("source").agg(F.sum("n").alias("source_docs"))
+    found = _by_source(_by_source(targets, count), solved.select("source", "scale", "multiplier"), "left")
+    rate = F.coalesce(_rate(F.col("multiplier"), F.col("size"), F.col("scale"), most), F.lit(1.0))
+    rated = _by_source(sizes, found).withColumn("rate", rate).withColumn("units", F.round(F.col("rate") * UNIT).cast("bigint"))
+    rounded = written(_rounded(rated), "copies")
+    fixed = rounded.join(_corrections(rounded, most), "row", "left")
+    copies = F.col("copies") + F.coalesce("change", F.lit(0))
+    return fixed.select("row", "doc_id", "size", "source_size", "target", copies.alias("copies"), "rate")
 
 
 def mix_sources(
@@ -186,17 +204,18 @@ def mix_sources(
     empty have size 0 and change nothing.  Rows that repeat a doc_id count each.
     An empty table gives an empty result.
     """
-    sizes = written(document_sizes(docs), "sizes")
-    cells = written(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "size-counts")
-    targets = source_targets(cells, share, weights, most)
-    solved = solve_multipliers(cells, targets, most)
-    count = cells.groupBy("source").agg(F.sum("n").alias("source_docs"))
-    found = _by_source(_by_source(targets, count), solved.select("source", "scale", "multiplier"), "left")
-    rate = F.coalesce(_rate(F.col("multiplier"), F.col("size"), F.col("scale"), most), F.lit(1.0))
-    rated = _by_source(sizes, found).withColumn("rate", rate).withColumn("units", F.round(F.col("rate") * UNIT).cast("bigint"))
-    rounded = written(_rounded(rated), "copies")
-    fixed = rounded.join(_corrections(rounded, most), "doc_id", "left")
-    copies = F.col("copies") + F.coalesce("change", F.lit(0))
-    return fixed.select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), "rate"
-    )
+    mixed = _mixed(written(document_sizes(docs), "sizes"), share, weights, most)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
+
+
+def take_mix(docs: DataFrame, share: float = SHARE, weights: Sequence[int] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """Each row of `docs` as often as the mix takes it, with one more column that numbers its copies from 1.
+
+    That column is called copy, or copy_ where `docs` has a column of that name.
+    """
+    row, number, copies = (free_name(docs, n) for n in ("row", "copy", "copies"))
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    sizes = written(document_sizes(numbered, F.col(row)), "sizes")
+    taken = _mixed(sizes, share, weights, most).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
+    each = F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias(number)
+    return numbered.join(taken, row).select(*docs.columns, each)

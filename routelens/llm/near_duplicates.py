@@ -1,19 +1,17 @@
 """Group documents that are nearly the same, by the five-word runs they share.
 
 BagMinHash signatures are cut into bands; documents that agree in a band form a
-bucket.  Within a bucket every document is first compared with one leader, the
-document that shares buckets with the most others.  A comparison counts the common
-word runs of both whole texts.  Linked documents are merged into groups, and rounds
-with more and more new leaders follow for buckets that still hold several groups.  A
-document that has led a bucket is done there.  A bucket is finished when those not yet
-done are all in one group: then any two of its documents are in one group or were compared.
+bucket.  A task takes one bucket with the word runs of its documents and compares
+all of them that are not yet in one group, counting common runs with repeats.  Only
+the links that join groups leave the task, so their number grows with the documents
+and not with the pairs.  A bucket too large for one task is cut into parts, and every
+two parts meet in a task.  The links' connected components are the groups.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +24,13 @@ from .words import hash_words, mix, split_words
 
 WORDS = 5
 SIMILARITY = 0.8
-PLACES = 100
-BAND = 5  # places in a band; at similarity 0.8, all 20 bands miss a pair once in 2,800 times
-GROWTH = 16  # how many times more leaders a bucket gets from round to round
+PLACES = 150
+BAND = 6  # places in a band; at similarity 0.8, all 25 bands miss a pair once in 2,000 times
 BATCH_WORDS = 500_000
-HELD_RUNS = 2_000_000  # word runs that a comparing task keeps for the next pairs
+PART_RUNS = 4_000_000  # word runs of a bucket that a task takes, twice for two parts
 
-_SKETCH = pa.struct({"words": pa.binary(), "bands": pa.list_(pa.int64())})
+_SKETCH = pa.struct({"words": pa.binary(), "bands": pa.list_(pa.int64()), "runs": pa.binary()})
+_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def word_runs(words: list[bytes]) -> np.ndarray:
@@ -66,8 +64,16 @@ def band_keys(bags: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def distinct_runs(bag: np.ndarray) -> np.ndarray:
+    """A bag as a set of 32-bit hashes: the first, second, ... occurrence of a run are different elements."""
+    runs = np.sort(bag)
+    new = np.concatenate(([True], runs[1:] != runs[:-1])) if len(runs) else np.empty(0, bool)
+    first = np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))
+    return (mix(runs + (np.arange(len(runs)) - first).astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
 def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A digest of a text's words, and its band keys; null for a text without words."""
+    """A digest of a text's words, its band keys and its word runs; null for a text without words."""
     for batch in texts:
         out: list[dict | None] = []
         digests, bags, held = [], [], 0
@@ -77,30 +83,44 @@ def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bags.append(word_runs(words))
             held += len(words)
             if held >= BATCH_WORDS or len(bags) == 2**15 or i == len(batch) - 1:
-                out.extend({"words": d, "bands": k} if d else None for d, k in zip(digests, band_keys(bags)))
+                keys = band_keys(bags)
+                out.extend({"words": d, "bands": k, "runs": distinct_runs(b).tobytes()} if d else None for d, k, b in zip(digests, keys, bags))
                 digests, bags, held = [], [], 0
         yield pa.array(out, _SKETCH)
 
 
-def _similarity(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The similarity of two texts; bags are kept for the next pairs, which mostly repeat one of the texts."""
-    bags: dict[str, np.ndarray] = {}
-    held = 0
-    for leaders, members in pairs:
-        out = []
-        for pair in zip(leaders, members):
-            two = []
-            for text in (side.as_py() for side in pair):
-                bag = bags.get(text)
-                if bag is None:
-                    bag = word_runs(split_words(text))
-                    if held + len(bag) > HELD_RUNS:
-                        bags, held = {}, 0
-                    bags[text] = bag
-                    held += len(bag)
-                two.append(bag)
-            out.append(bag_similarity(*two))
-        yield pa.array(out, pa.float64())
+def spanning_links(sets: list[np.ndarray], parts: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all sets whose similarity reaches `similarity`, directly or by way of others.
+
+    Sets run from small to large, since two of too different size cannot be similar
+    enough.  Each is compared at once with all larger ones that are in another group.
+    If there are two parts, only sets of different parts are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(sizes, kind="stable")
+    sizes, parts = sizes[order], parts[order]
+    codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    group = np.arange(len(sets))
+    marked = np.zeros(len(codes) + 1, bool)
+    both = parts.min() != parts.max()
+    links = []
+    for i in range(len(sets) - 1):
+        last = np.searchsorted(sizes, sizes[i] / similarity + 1e-9, side="right")
+        others = i + 1 + np.flatnonzero((group[i + 1 : last] != group[i]) & (~both | (parts[i + 1 : last] != parts[i])))
+        if not len(others):
+            continue
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        ends = np.cumsum(sizes[others])
+        at = np.arange(ends[-1]) + np.repeat(starts[others] - (ends - sizes[others]), sizes[others])
+        common = np.add.reduceat(marked[codes[at]], ends - sizes[others], dtype=np.int64)
+        marked[own] = False
+        for j in others[common >= similarity * (sizes[i] + sizes[others] - common)].tolist():
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                links.append((int(order[i]), int(order[j])))
+    return links
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -124,48 +144,43 @@ def connect(links: DataFrame) -> DataFrame:
         edges = stars
 
 
-def _buckets(sketches: DataFrame) -> DataFrame:
-    """Buckets with two or more different texts: key, doc and reach, how many documents its buckets hold.
+def _buckets(sketches: DataFrame, part_runs: int) -> DataFrame:
+    """The buckets that have to be compared: key, doc and the number of parts the bucket is cut into.
 
-    Texts with equal words are represented by their smallest doc_id.
+    Texts with equal words are represented by their smallest doc_id.  Of buckets
+    with the same documents one is enough.
     """
-    texts = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
-    members = texts.select("doc", F.explode("bands").alias("key"))
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(members.join(sizes, "key"), "buckets")
-    return members.join(members.groupBy("doc").agg(F.sum("n").alias("reach")), "doc").select("key", "doc", "reach")
+    texts = sketches.where("words is not null").groupBy("words")
+    texts = texts.agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("n_runs").alias("n_runs"))
+    members = written(texts.select("doc", "n_runs", F.explode("bands").alias("key")), "members")
+    sets = members.groupBy("key").agg(
+        F.count("*").alias("n"),
+        F.sum("n_runs").alias("n_runs"),
+        F.bit_xor(F.xxhash64("doc")).alias("x"),
+        F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"),
+    )
+    sets = sets.where("n > 1").groupBy("n", "x", "y").agg(F.min("key").alias("key"), F.first("n_runs").alias("n_runs"))
+    return members.select("key", "doc").join(sets.select("key", F.ceil(F.col("n_runs") / part_runs).alias("parts")), "key")
 
 
-def _unfinished(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """The members (key, doc, reach) of buckets that hold several groups, with root and leads.
+def _compared(members: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) within all buckets."""
 
-    The first leader of a bucket is its best connected document.  Later ones are
-    drawn outside the bucket's largest group, GROWTH times more in every turn, so
-    that after a few turns all of them have led.
-    """
-    placed = members.join(groups, F.col("doc") == F.col("node"), "left").select(
-        "key", "doc", "reach", F.coalesce("root", "doc").alias("root")
-    )
-    parts = placed.groupBy("key", "root").agg(F.count("*").alias("n"), F.max("reach").alias("most"), F.max_by("doc", "reach").alias("best"))
-    buckets = (
-        parts.groupBy("key")
-        .agg(
-            F.count("*").alias("parts"),
-            (F.sum("n") - F.max("n")).alias("outside"),
-            F.max_by("root", "n").alias("largest"),
-            F.max_by("best", "most").alias("first"),
-        )
-        .where("parts > 1")
-    )
-    if turn:
-        draw = F.pmod(F.xxhash64("doc", "key", F.lit(turn)), F.lit(2**20))
-        leads = (F.col("root") != F.col("largest")) & (draw * F.col("outside") < F.lit(float(GROWTH**turn * 2**20)))
-    else:
-        leads = F.col("doc") == F.col("first")
-    return placed.join(buckets, "key").select("key", "doc", "reach", "root", leads.alias("leads"))
+    def link(bucket: pa.Table) -> pa.Table:
+        docs, first = np.unique(bucket["doc"].to_numpy(), return_index=True)
+        sets = [np.frombuffer(r, np.uint32) for r in bucket["runs"].take(pa.array(first)).to_pylist()]
+        found = spanning_links(sets, bucket["part"].to_numpy()[first], similarity)
+        return pa.Table.from_arrays([pa.array([docs[p[i]] for p in found], pa.int64()) for i in (0, 1)], schema=_LINKS)
+
+    runs = sketches.where("words is not null").select(F.col("doc_id").alias("doc"), "runs")
+    part = F.pmod(F.xxhash64("doc"), F.col("parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    dealt = members.join(runs, "doc").withColumn("part", part).withColumn("other", other)
+    tasks = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    return tasks.groupBy("key", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, part_runs: int = PART_RUNS) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, group_id and kept.
 
     `group_id` is the smallest doc_id of the group, and that document is kept.
@@ -173,41 +188,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     spacing.  A text without words is in a group of its own.  Rows that repeat a
     doc_id are judged alike; rows without one are left out.
     """
-    sketch = F.arrow_udf(_sketch, "struct<words: binary, bands: array<bigint>>").asNondeterministic()
-    compare = F.arrow_udf(_similarity, "double").asNondeterministic()
+    sketch = F.arrow_udf(_sketch, "struct<words: binary, bands: array<bigint>, runs: binary>").asNondeterministic()
     sketched = docs.where("doc_id is not null").select("doc_id", sketch("text").alias("sketch"))
-    sketches = written(sketched.select("doc_id", "sketch.words", "sketch.bands"), "sketches")
-    members = written(_buckets(sketches), "members")
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(members.select("doc").distinct(), "doc", "left_semi")
-    texts = written(texts, "texts")
-    groups = members.select(F.col("doc").alias("node"), F.col("doc").alias("root")).limit(0)
-    tried = None
-    for turn in count():
-        placed = written(_unfinished(members, groups, turn), "placed")
-        if not placed.head(1):
-            break
-        leaders = placed.where("leads").select("key", F.col("doc").alias("leader"), F.col("root").alias("leader_root"))
-        pairs = placed.join(leaders, "key").where("root != leader_root").select(
-            "leader", F.least("leader", "doc").alias("a"), F.greatest("leader", "doc").alias("b")
-        )
-        pairs = pairs.groupBy("a", "b").agg(F.min("leader").alias("leader"))
-        pairs = pairs.withColumn("doc", F.when(F.col("leader") == F.col("a"), F.col("b")).otherwise(F.col("a")))
-        if tried is not None:  # pairs meet again in other buckets
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        leading = texts.select(F.col("doc").alias("leader"), F.col("text").alias("leader_text"))
-        leading = written(leading.join(pairs.select("leader").distinct(), "leader"), "leaders")
-        compared = (
-            texts.join(pairs, "doc")
-            .join(leading, "leader")
-            .select("a", "b", compare("leader_text", "text").alias("similarity"))
-        )
-        found = written(compared.where(F.col("similarity") >= similarity).select("a", "b"), "found")
-        if found.head(1):
-            # groups found so far are stars, which new links join in few steps
-            groups = connect(found.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        members = placed.where("not leads").select("key", "doc", "reach")
+    n_runs = F.octet_length("sketch.runs") / 4
+    sketches = written(sketched.select("doc_id", "sketch.words", "sketch.bands", "sketch.runs", n_runs.alias("n_runs")), "sketches")
+    members = written(_buckets(sketches, part_runs), "buckets")
+    groups = connect(_compared(members, sketches, similarity))
     first = sketches.where("words is not null").groupBy("words").agg(F.min("doc_id").alias("doc"))
     first = first.join(groups, F.col("doc") == F.col("node"), "left").select("words", F.coalesce("root", "doc").alias("group_id"))
     rows = sketches.select("doc_id", "words").join(first, "words", "left")

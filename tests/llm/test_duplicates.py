@@ -76,8 +76,9 @@ def test_near_duplicates_links_every_pair_of_a_crowded_bucket(spark):
         for at in rng.sample(range(300), 2):
             copy[at] = rng.choice(words)
         texts.append(" ".join(copy))
-    got = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts, 0), 0.9).collect()}
-    assert got == dict(enumerate(_components(texts, 0.9))) and len(set(got.values())) > 5
+    for part_runs in (10**6, 5000):  # each bucket in one task and in several
+        got = {r.doc_id: r.group_id for r in near_duplicates(documents(spark, texts, 0), 0.9, part_runs).collect()}
+        assert got == dict(enumerate(_components(texts, 0.9))) and len(set(got.values())) > 5
 
 
 def test_near_duplicates_of_odd_texts(spark):
