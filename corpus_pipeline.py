@@ -8,13 +8,12 @@ weights of its sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from routelens.llm.contamination import drop_contaminated
 from routelens.llm.exact_duplicates import drop_exact_duplicates
 from routelens.llm.frames import written
 from routelens.llm.language import drop_unidentified
-from routelens.llm.mixing import mix_sources
+from routelens.llm.mixing import take_mix
 from routelens.llm.near_duplicates import drop_near_duplicates
 
 
@@ -39,9 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered by `copy` from 1, with the figures behind that."""
-    taken = mix_sources(docs).where("copies > 0")
-    return docs.join(taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))), "doc_id")
+    """Each document as often as the mix takes it, numbered by `copy` from 1."""
+    return take_mix(docs)
 
 
 STAGES = [
