@@ -175,7 +175,8 @@ def _compared(members: DataFrame, sketches: DataFrame, similarity: float) -> Dat
     runs = sketches.where("words is not null").select(F.col("doc_id").alias("doc"), "runs")
     part = F.pmod(F.xxhash64("doc"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    dealt = members.join(runs, "doc").withColumn("part", part).withColumn("other", other)
+    # the members grow with the documents, so both sides are dealt by document at every size
+    dealt = members.hint("merge").join(runs, "doc").withColumn("part", part).withColumn("other", other)
     tasks = dealt.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
     return tasks.groupBy("key", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
