@@ -59,7 +59,8 @@ def copy_groups(docs: DataFrame, digests: DataFrame, salts: int = SALTS) -> Data
         text.alias("content"),
         _preference(F.col("text"), F.col("doc_id")).alias("best"),
     )
-    rows = rows.join(repeated, "digest", "left_semi")
+    # both sides grow with the documents, so they are dealt by digest at every size
+    rows = rows.join(repeated.hint("merge"), "digest", "left_semi")
     salted = rows.groupBy("digest", "salt", "content").agg(F.count("*").alias("n"), F.max("best").alias("best"))
     whole = salted.groupBy("digest", "content").agg(F.sum("n").alias("group_size"), F.max("best").alias("best"))
     keep = F.lit(_LAST) - F.col("best") % F.lit(_STEP)
@@ -100,7 +101,7 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 
     def matching(judgements: DataFrame, how: str) -> DataFrame:
         right = judgements.select(F.col("doc_id").alias(id_), F.col("digest").alias(text))
-        return rows.join(right, (rows[digest] == right[text]) & rows["doc_id"].eqNullSafe(right[id_]), how)
+        return rows.join(right.hint("merge"), (rows[digest] == right[text]) & rows["doc_id"].eqNullSafe(right[id_]), how)
 
     kept = matching(judged.where(~stays).select("doc_id", "digest").unionByName(several), "left_anti")
     if several.head(1):
