@@ -7,9 +7,10 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+
 def read_table(spark: SparkSession, base_dir: str, name: str, spread_by: list[str] | None = None) -> DataFrame:
     """Read one Parquet table ``<base_dir>/<name>.parquet``.
 
@@ -73,13 +74,29 @@ def utc_day(ts) -> "F.Column":
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")))
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, parts: str | None = None) -> DataFrame:
     """Write a derived table under the checkpoint folder and read it back.
 
     Used for lookup tables that many joins reuse and for results of Python
     helpers, so their derivation runs once, the lineage is cut, and a lost
-    executor does not recompute them.
+    executor does not recompute them.  With `parts`, a column, its values are stored
+    apart: a filter on it reads only their files, and Spark knows the size of those.
     """
     path = os.path.join(job_dir(df.sparkSession, "stage", fresh=True), name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*filter(None, [parts])).parquet(path)
+    # the schema is given, since a table without rows has no files of any value
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Add `name`, the position from 1 in the given order over the whole table.
+
+    Rows are sorted over the cluster; only one count per partition is summed up.
+    """
+    ranked = stage(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_row", 33)  # the upper bits of the generated numbers are the partition's
+    counts = ranked.groupBy(part.alias("_part")).agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    counts = counts.select("_part", (before - F.col("_first") + 1).alias("_shift"))
+    numbered = ranked.withColumn("_part", part).join(counts, "_part").withColumn(name, (F.col("_row") + F.col("_shift")).cast("int"))
+    return numbered.drop("_row", "_part", "_shift")

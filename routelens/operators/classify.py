@@ -120,8 +120,8 @@ def first_block_sql(blocks: str, addr: str, extra: str = "") -> str:
     return f"try_element_at(filter({blocks}, b -> {cond}), 1)"
 
 
-def first_block(blocks, addr, extra=None) -> F.Column:
-    """Column form of `first_block_sql`; `extra(b)` adds a condition per block."""
+def blocks_holding(blocks, addr, extra=None) -> F.Column:
+    """All blocks of a list that contain an address; `extra(b)` adds a condition per block."""
     a = F.col(addr) if isinstance(addr, str) else addr
     bl = F.col(blocks) if isinstance(blocks, str) else blocks
 
@@ -131,7 +131,12 @@ def first_block(blocks, addr, extra=None) -> F.Column:
         )
         return c & extra(b) if extra is not None else c
 
-    return F.try_element_at(F.filter(bl, hit), F.lit(1))
+    return F.filter(bl, hit)
+
+
+def first_block(blocks, addr, extra=None) -> F.Column:
+    """Column form of `first_block_sql`."""
+    return F.try_element_at(blocks_holding(blocks, addr, extra), F.lit(1))
 
 
 def probe_bucketed(df: DataFrame, addr_col: str, index: DataFrame, keys: list[str]) -> DataFrame:
@@ -211,7 +216,8 @@ class RuleIndex:
         )
         targets = valid.select("profile_id", "rule_no", "kind", "target")
 
-        # all indexes are written together as one table, tagged by `what`
+        # all indexes are written together as one table, stored apart by `what`, so
+        # that a large one does not keep small ones from being broadcast
         kinds_of = {
             "host": host.withColumn("depth", label_count("pattern")),
             "cidr": cidr,
@@ -223,7 +229,7 @@ class RuleIndex:
         for what, df in kinds_of.items():
             part = df.withColumn("what", F.lit(what))
             tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
-        staged = stage(tagged, "index")
+        staged = stage(tagged, "index", "what")
 
         def part(what, *cols):
             return staged.where(F.col("what") == what).select(*cols)

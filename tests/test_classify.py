@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from routelens.common import read_table
-from routelens.operators.classify import classify, geoip_lookup
+from routelens.operators.classify import RuleIndex, classify, geoip_lookup
 from routelens.operators.rules import parse_rules
 
 RULES = [
@@ -175,3 +175,19 @@ def test_classify_on_odd_tables(spark):
     import os
 
     test_classify_on_logged_connections(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+
+
+def test_large_block_index_leaves_the_small_ones_broadcast(spark):
+    lines = [("p", i, f"IP-CIDR,10.{i // 256}.{i % 256}.0/24,DIRECT") for i in range(1, 20_001)] + [("p", 20_001, "MATCH,DIRECT")]
+    rules = parse_rules(spark.createDataFrame(lines, "profile_id string, rule_no int, raw string"))
+    asked = spark.createDataFrame([(1, "p", "10.3.4.5")], "request_id bigint, profile_id string, dst_ip string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    idx = RuleIndex.build(rules)
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().longValue()
+    assert size(idx.profiles) * 10 < size(idx.cidr)
+    try:
+        for bytes_ in ("-1", limit):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bytes_)
+            assert classify(asked, rules, idx=idx).first()["rule_no"] == 3 * 256 + 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
