@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,18 +75,27 @@ def utc_day(ts) -> "F.Column":
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz")))
 
 
-def stage(df: DataFrame, name: str, parts: str | None = None) -> DataFrame:
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Write a derived table under the checkpoint folder and read it back.
 
     Used for lookup tables that many joins reuse and for results of Python
     helpers, so their derivation runs once, the lineage is cut, and a lost
-    executor does not recompute them.  With `parts`, a column, its values are stored
-    apart: a filter on it reads only their files, and Spark knows the size of those.
+    executor does not recompute them.
     """
     path = os.path.join(job_dir(df.sparkSession, "stage", fresh=True), name)
-    df.write.partitionBy(*filter(None, [parts])).parquet(path)
-    # the schema is given, since a table without rows has no files of any value
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stage_apart(df: DataFrame, name: str, by: str) -> tuple[DataFrame, Callable[[str], DataFrame]]:
+    """`stage` with a folder for each value of the column `by`, and a function that reads one value's rows.
+
+    Read alone, a part has its own size, by which Spark decides whether to broadcast it.
+    """
+    path = os.path.join(job_dir(df.sparkSession, "stage", fresh=True), name)
+    df.write.partitionBy(by).parquet(path)
+    whole = df.sparkSession.read.schema(df.schema).parquet(path)
+    return whole, lambda value: df.sparkSession.read.schema(df.drop(by).schema).parquet(os.path.join(path, f"{by}={value}"))
 
 
 def number_rows(df: DataFrame, order: list, name: str) -> DataFrame:

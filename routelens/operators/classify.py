@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelens.common import stage
+from routelens.common import stage, stage_apart
 from routelens.functions.addresses import cidr_family, format_ip, parse_ip, prefix_masks, with_cidr
 from routelens.functions.hosts import host_suffix, label_count, normalize_host
 from routelens.operators.rules import action_of, valid_rules
@@ -229,10 +229,10 @@ class RuleIndex:
         for what, df in kinds_of.items():
             part = df.withColumn("what", F.lit(what))
             tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
-        staged = stage(tagged, "index", "what")
+        staged, read_part = stage_apart(tagged, "index", "what")
 
         def part(what, *cols):
-            return staged.where(F.col("what") == what).select(*cols)
+            return (read_part(what) if what in sizes else staged.limit(0)).select(*cols)
 
         key = F.when(F.col("what") == "host", F.col("depth")).otherwise(F.lit(0))
         rows = staged.groupBy("what", key.alias("key")).count().collect()

@@ -183,7 +183,7 @@ def test_large_block_index_leaves_the_small_ones_broadcast(spark):
     asked = spark.createDataFrame([(1, "p", "10.3.4.5")], "request_id bigint, profile_id string, dst_ip string")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     idx = RuleIndex.build(rules)
-    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().longValue()
+    size = lambda df: df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert size(idx.profiles) * 10 < size(idx.cidr)
     try:
         for bytes_ in ("-1", limit):
