@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import random
+import time
 
 from routelens.llm import html_text, url_filter, warc
 from routelens.llm.frames import shared_folder
@@ -33,6 +34,33 @@ def test_article_survives_what_encloses_it():
         assert html_text.main_text(page) == prose.strip()
 
 
+def test_article_survives_its_own_names_and_missing_end_tags():
+    prose = ("This is the story of a man who was in the house and it is long. " * 3).strip()
+    russian = ("Это рассказ о человеке, который долго жил в старом доме у реки. " * 3).strip()
+    for page, text in (
+        (f"<article class='post category-advertising tag-cookies'><p>{prose}</p></article>", prose),
+        (f"<div class='post comments-open'><p>{prose}</p><div class='comments'><p>{prose}</p></div></div>", prose),
+        (f"<p class=notice>We use it.<p>{prose}", prose),
+        (f"<ul><li class=notice>We use it.<li>{prose}</ul>", prose),
+        (f"<div><p>{russian}</p></div>", russian),
+        (f"<article><p>{russian}</p><p><a href='/'>{russian}</a></p></article>", f"{russian}\n{russian}"),
+        (f"<article><p>{prose}</p><p><a href='/'>{prose}</a></p><ul><li><a href='/'>Next</a></ul></article>", f"{prose}\n{prose}"),
+        (f"<article><p>{prose}</p><article class='comment'><p>{prose}</p></article></article>", prose),
+        (f"<table><tr><td><p>{prose}<td class=ad>Buy it</table>", prose),
+    ):
+        assert html_text.main_text(page) == text, page
+
+
+def test_stray_end_tags_take_linear_time():
+    def seconds(n):
+        start = time.process_time()
+        assert html_text.main_text("<b><p>" + "<span>" * n + "</b>" * n + "word") == "word"
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(80_000) < 20 * seconds(10_000)
+
+
 def test_page_texts_keep_every_row(spark):
     pages = spark.createDataFrame([(1, None, PAGE), (1, None, PAGE), (2, "u", None)], "page_id bigint, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in html_text.page_texts(pages).collect()) == [(1, 34), (1, 34), (2, 0)]
