@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -51,13 +52,15 @@ _HIDDEN = "­​‌‍⁠﻿"
 _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 _DOUBLES = "".join(LOOKALIKES)
 _WIDE = "！-～\U0001d400-\U0001d7ff"  # full-width and mathematical forms of ASCII characters
+# Runs of white space or look-alikes are tried from their start only, so that long ones are read once.
+_GAP = r"(?:(?<!\s)\s++)?+"
 _DISGUISE = re.compile(
     rf"""
-    (?P<sign> [{_HIDDEN}{_WIDE}]+ | (?<=[A-Za-z0-9@])[{_DOUBLES}]+ | [{_DOUBLES}]+(?=[A-Za-z0-9@]) )
-    | (?P<at> \s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*
-        | (?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)+) )
-    | (?P<dot> \s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s* | (?<=\w)\s+dot\s+(?=\w) )
-    | (?P<plus> \bplus\s+(?=(?:{_WORD}|[0-9])\b) )
+    (?P<sign> [{_HIDDEN}{_WIDE}]+ | (?<=[A-Za-z0-9@])[{_DOUBLES}]+ | (?<![{_DOUBLES}])[{_DOUBLES}]++(?=[A-Za-z0-9@]) )
+    | (?P<at> {_GAP}[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+
+        | (?<=\w)\s++at\s++(?=[\w-]++\s++dot\s++[\w-]) )
+    | (?P<dot> {_GAP}[\[({{<]\s*+(?:dot|\.)\s*+[\])}}>]\s*+ | (?<=\w)\s++dot\s++(?=\w) )
+    | (?P<plus> \bplus\s++(?=(?:{_WORD}|[0-9])\b) )
     | (?P<digit> \b(?:{_WORD})\b )
     """,
     re.VERBOSE | re.IGNORECASE,
@@ -158,9 +161,12 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     rewritten = undisguise(text or "")
     if rewritten:
         new, starts, ends = rewritten
+        places = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
         for kind, start, end in find_plain(new):
             start, end = starts[start], ends[end - 1]
-            if not any(k == kind and s < end and start < e for k, s, e in plain):
+            # plain ones of a kind do not overlap, so the last that starts before this one's end also ends last
+            before = bisect_left(places[kind], (end,))
+            if not before or places[kind][before - 1][1] <= start:
                 spans.append((kind, start, end, True))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
