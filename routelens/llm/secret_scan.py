@@ -9,6 +9,7 @@ Everything runs in DataFrame functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,22 @@ FORMATS = (
     ("hex", r"([0-9a-f]{16,})", 16),
 )
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+SPANS = "array<struct<start: bigint, end: bigint, value: string>>"
 CANDIDATE = r"([A-Za-z0-9+/_=-]{16,})"
 MIN_RATIO = 1.5  # log-likelihood ratio per character pair from which a string counts as random
-SAMPLE_DOCS = 10_000  # documents from which labelled strings are taken
+SAMPLE_DOCS = 5_000  # documents of each label from which strings are taken
+CHUNK = 256  # matches handled together, so that the work on a text grows with their number and not its square
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is named there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of CHUNK items."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(items) + 1, F.lit(CHUNK)), lambda i: i <= F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i, F.lit(CHUNK)))
 
 
 def _matches(text: Column, pattern: str, least: int) -> Column:
@@ -41,8 +55,7 @@ def _matches(text: Column, pattern: str, least: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"),
     )
-    span = "struct<start: bigint, end: bigint, value: string>"
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    none = F.array().cast(SPANS)
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.char_length(part["gap"])
@@ -53,8 +66,16 @@ def _matches(text: Column, pattern: str, least: int) -> Column:
         spans = F.when(keep, F.concat(state["spans"], F.array(found))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    none = F.array().cast(f"array<{span}>")
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add)["spans"]).otherwise(none)
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return _with(
+            F.aggregate(chunk, start, add),
+            lambda new: F.struct(new["at"].alias("at"), F.concat(state["chunks"], F.array(new["spans"])).alias("chunks")),
+        )
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPANS}>").alias("chunks"))
+    found = _with(parts, lambda p: F.flatten(F.aggregate(_chunks(p), start, add_chunk)["chunks"]))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -68,14 +89,20 @@ def known_secrets(text: Column) -> Column:
 
 
 def labelled_strings(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Training strings from about `sample_docs` documents (doc_id, text): token and random.
+    """Training strings (token, random) from about `sample_docs` documents (doc_id, text) with known secrets and as many without.
 
     Values of secrets in a known format are random strings; words of eight or
     more characters in texts without such secrets are ordinary ones.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
+    holds = F.lit(False)
+    for _, pattern, least in FORMATS:
+        holds = holds | F.col("text").rlike(pattern.replace(f"({_VALUE})", f"{_VALUE[:-1]}{{{least},}}"))
+    held = docs.where(F.col("text").isNotNull()).select("doc_id", "text", holds.alias("holds"))
+    counts = {r["holds"]: r["count"] for r in held.groupBy("holds").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = docs.where((place < share) & F.col("text").isNotNull()).select("text", known_secrets(F.col("text")).alias("found"))
+    shares = [sample_docs / max(1, counts.get(label, 0)) for label in (True, False)]
+    drawn = held.where(place < max(shares)).where(place < F.when(F.col("holds"), shares[0]).otherwise(shares[1]))
+    sample = drawn.select("text", known_secrets(F.col("text")).alias("found"))
     words = F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]{8,})"), F.lit(1))
     tokens = F.when(F.size("found") > 0, F.transform("found", lambda s: s["value"])).otherwise(words)
     return sample.select(F.explode(tokens).alias("token"), (F.size("found") > 0).alias("random"))
@@ -88,10 +115,9 @@ def train(samples: DataFrame) -> list[float]:
     added to every count.  At most two numbers per pair come to the driver.  All
     ratios are 0 unless there are strings of both labels.
     """
-    places = F.sequence(F.lit(1), F.char_length("token") - 1)
-    pairs = samples.where(F.char_length("token") > 1).select(
-        "random", F.explode(F.transform(places, lambda i: F.substring("token", i, F.lit(2)))).alias("pair")
-    )
+    # the last character has none behind it, which gives a null
+    paired = _with(F.split("token", ""), lambda c: F.zip_with(c, F.slice(c, 2, F.size(c)), lambda a, b: F.concat(a, b)))
+    pairs = samples.where(F.char_length("token") > 1).select("random", F.explode(paired).alias("pair"))
     known = pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$"))
     counts = {(r["random"], r["pair"]): r["count"] for r in known.groupBy("random", "pair").count().toLocalIterator()}
     if len({random for random, _ in counts}) < 2:
@@ -109,12 +135,13 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     # one constant, where an array of thousands of literals would slow the planner
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
 
-    def number(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1)))
+    def add(state: Column, char: Column) -> Column:
+        here = F.instr(F.lit(ALPHABET), char)
+        ratio = F.when(state["before"] > 0, F.element_at(table, (state["before"] - 1) * len(ALPHABET) + here)).otherwise(0.0)
+        return F.struct(here.alias("before"), (state["total"] + ratio).alias("total"))
 
-    pairs = F.sequence(F.lit(1), F.char_length(token) - 1)
-    total = F.aggregate(pairs, F.lit(0.0), lambda s, i: s + F.element_at(table, (number(i) - 1) * len(ALPHABET) + number(i + 1)))
-    return total / (F.char_length(token) - 1)
+    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(token, ""), start, add)["total"] / (F.char_length(token) - 1)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], into: str = "found", text_col: str = "text") -> DataFrame:
@@ -125,11 +152,20 @@ def find_secrets(docs: DataFrame, ratios: list[float], into: str = "found", text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known, strings = free_name(docs, "known"), free_name(docs, "strings")
-    other = F.filter(
-        F.col(strings),
-        lambda c: (randomness(c["value"], ratios) >= MIN_RATIO)
-        & ~F.exists(F.col(known), lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
-    )
+
+    def unknown(chunk: Column) -> Column:
+        """The random-looking strings of a chunk; only secrets between its ends can overlap them."""
+        near = F.filter(F.col(known), lambda k: (k["start"] < F.element_at(chunk, -1)["end"]) & (chunk[0]["start"] < k["end"]))
+        return _with(
+            near,
+            lambda near: F.filter(
+                chunk,
+                lambda c: (randomness(c["value"], ratios) >= MIN_RATIO)
+                & ~F.exists(near, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])),
+            ),
+        )
+
+    other = F.when(F.size(strings) > 0, F.flatten(F.transform(_chunks(F.col(strings)), unknown))).otherwise(F.col(strings))
     return (
         docs.withColumns({known: known_secrets(text), strings: _of_kind(_matches(text, CANDIDATE, 16), "random")})
         .withColumn(into, F.sort_array(F.concat(F.col(known), other)))
