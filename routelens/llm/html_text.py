@@ -138,7 +138,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             around = self._around()
-            listed = self._last("li") > self._last("article", "main")
+            listed = bool(self.places.get("li")) and self._last("li") > self._last("article", "main")
             self.blocks.append(Block(text, self.linked, around.aside, around.region, around.mark, listed))
         self.parts, self.linked = [], 0
 
@@ -147,7 +147,12 @@ class _Blocks(HTMLParser):
 
     def _last(self, *tags: str) -> int:
         """The place of the innermost open element of these kinds, or -1."""
-        return max(places[-1] if (places := self.places.get(tag)) else -1 for tag in tags)
+        last = -1
+        for tag in tags:
+            places = self.places.get(tag)
+            if places and places[-1] > last:
+                last = places[-1]
+        return last
 
     def _close(self, place: int):
         """Close the element at a place and all inside it."""
@@ -162,7 +167,7 @@ class _Blocks(HTMLParser):
         kinds, shields = ENDS.get(tag, ((), ()))
         if kinds and (place := self._last(*kinds)) > self._last(*shields):
             self._close(place)
-        if tag in ENDS_PARAGRAPH and (place := self._last("p")) > self._last(*SHIELDS):
+        if self.places.get("p") and tag in ENDS_PARAGRAPH and (place := self._last("p")) > self._last(*SHIELDS):
             self._close(place)
 
     def handle_starttag(self, tag, attrs):
@@ -257,9 +262,10 @@ def _judged(blocks: list[Block]) -> list[bool | None]:
     known = sum(c[0] for c in counts) >= KNOWN_SHARE * sum(c[1] for c in counts)
 
     def prose(block: Block, stops: int, words: int) -> bool:
+        if not known or stops >= STOP_SHARE * words:
+            return True
         letters = [c for c in block.text if c.isalpha()]
-        # Latin letters end at U+024F
-        return not known or stops >= STOP_SHARE * words or 2 * sum(c > "\u024f" for c in letters) > len(letters)
+        return 2 * sum(c > "\u024f" for c in letters) > len(letters)  # Latin letters end there
 
     return [
         prose(b, *c) if is_long else False if _linked(b) else None for b, is_long, c in zip(blocks, long, counts)
