@@ -191,3 +191,13 @@ def test_large_block_index_leaves_the_small_ones_broadcast(spark):
             assert classify(asked, rules, idx=idx).first()["rule_no"] == 3 * 256 + 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_wide_blocks_are_listed_once(spark):
+    lines = ["IP-CIDR,10.0.0.0/8,REJECT,no-resolve", "IP-CIDR,10.1.0.0/16,DIRECT", "IP-CIDR6,fc00::/7,REJECT", "IP-CIDR,0.0.0.0/0,DIRECT"]
+    rules = parse_rules(spark.createDataFrame([("p", i, raw) for i, raw in enumerate(lines, 1)], "profile_id string, rule_no int, raw string"))
+    idx = RuleIndex.build(rules)
+    assert idx.cidr.count() + idx.profiles.count() == 2
+    asked = [("10.1.2.3", None, 1), (None, "10.1.2.3", 2), ("fd00::1", None, 3), ("192.0.2.1", None, 4), ("2001:db8::1", None, None)]
+    requests = spark.createDataFrame([("p", *row) for row in asked], "profile_id string, dst_ip string, resolved_ip string, expected int")
+    assert classify(requests, rules, idx=idx).where("not (rule_no <=> expected)").count() == 0
