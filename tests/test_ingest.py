@@ -72,3 +72,13 @@ def test_ingest_dns_and_probe_keys(spark, data_dir):
     probes = ingest.ingest_probe_log(spark, data_dir, tempfile.mkdtemp(prefix="run-"))
     assert probes.where(F.col("alive") & F.col("latency_ms").isNull()).count() == 0
     assert probes.count() == read_table(spark, data_dir, "probe_log").select("probe_id").distinct().count()
+
+
+def test_leases_of_a_profile_lie_in_one_file(spark, tmp_path):
+    leases = spark.range(600).selectExpr(
+        "concat('p', id % 5) as profile_id", "concat('198.18.0.', id % 200) as fake_ip", "timestamp_seconds(1772409600 + id) as ts", "concat('h', id) as host"
+    )
+    leases.repartition(8).write.parquet(f"{tmp_path}/lease_log.parquet")
+    for _ in range(2):
+        assert ingest.ingest_lease_log(spark, str(tmp_path), f"{tmp_path}/out").count() == 600
+        assert len(list(tmp_path.glob("out/table/profile_id=*/*.parquet"))) == 5
