@@ -201,3 +201,13 @@ def test_wide_blocks_are_listed_once(spark):
     asked = [("10.1.2.3", None, 1), (None, "10.1.2.3", 2), ("fd00::1", None, 3), ("192.0.2.1", None, 4), ("2001:db8::1", None, None)]
     requests = spark.createDataFrame([("p", *row) for row in asked], "profile_id string, dst_ip string, resolved_ip string, expected int")
     assert classify(requests, rules, idx=idx).where("not (rule_no <=> expected)").count() == 0
+
+
+def test_host_patterns_are_kept_apart_by_depth(spark):
+    lines = [(p, i, raw) for p in ("p", "q") for i, raw in enumerate(["DOMAIN,a.b.example,REJECT", "DOMAIN-SUFFIX,b.example,DIRECT", "DOMAIN-SUFFIX,example,Proxy"], 1)]
+    idx = RuleIndex.build(parse_rules(spark.createDataFrame(lines, "profile_id string, rule_no int, raw string")))
+    assert {d: sorted(r.pattern for r in df.collect()) for d, df in idx.hosts.items()} == {
+        1: ["example"] * 2, 2: ["b.example"] * 2, 3: ["a.b.example"] * 2,
+    }
+    # the long name of a profile stands in one small table only
+    assert all("profile_id" not in df.columns for df in (*idx.hosts.values(), idx.cidr, idx.geoip, idx.targets))

@@ -1,5 +1,6 @@
 import re
 
+from routelens import common
 from routelens.common import read_table
 
 
@@ -13,3 +14,11 @@ def test_rows_are_dealt_by_key_before_repeats_are_dropped(spark, tmp_path):
     # the plan reads from the last step to the first: no hash table holds a whole file's rows
     assert steps == ["HashAggregate", "HashAggregate", "Exchange", "Scan"]
     assert sorted(distinct.collect()) == sorted(rows.collect())
+
+
+def test_parts_follow_the_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PART", 50)
+    least = 2 * spark.sparkContext.defaultParallelism
+    for rows, parts in ((10, least), (5_000, 100)):
+        spark.range(rows).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/conn_log.parquet")
+        assert read_table(spark, str(tmp_path), "conn_log", ["id"]).rdd.getNumPartitions() == parts
