@@ -211,3 +211,25 @@ def test_host_patterns_are_kept_apart_by_depth(spark):
     }
     # the long name of a profile stands in one small table only
     assert all("profile_id" not in df.columns for df in (*idx.hosts.values(), idx.cidr, idx.geoip, idx.targets))
+
+
+def test_rule_targets_are_listed_once_per_profile(spark):
+    lines = [(p, i, f"DOMAIN,h{i}.example,{('REJECT', 'DIRECT', 'Proxy')[i % 3]}") for p in ("p", "q") for i in range(1, 301)]
+    lines += [("p", 301, "DOMAIN-SUFFIX,example,DIRECT"), ("q", 301, "MATCH,Proxy")]
+    rules = parse_rules(spark.createDataFrame(lines, "profile_id string, rule_no int, raw string"))
+    idx = RuleIndex.build(rules)
+    assert idx.targets.count() == 8
+    asked = spark.createDataFrame(
+        [("p", "h299.example"), ("p", "h300.example"), ("p", "other.example"), ("q", "h1.example"), ("q", "other.example"), ("p", "other.test"), ("r", "h1.example")],
+        "profile_id string, host string",
+    )
+    got = {(r.profile_id, r.host): (r.rule_no, r.kind, r.target, r.action) for r in classify(asked, rules, idx=idx).collect()}
+    assert got == {
+        ("p", "h299.example"): (299, "DOMAIN", "Proxy", "group"),
+        ("p", "h300.example"): (300, "DOMAIN", "REJECT", "reject"),
+        ("p", "other.example"): (301, "DOMAIN-SUFFIX", "DIRECT", "direct"),
+        ("q", "h1.example"): (1, "DOMAIN", "DIRECT", "direct"),
+        ("q", "other.example"): (301, "MATCH", "Proxy", "group"),
+        ("p", "other.test"): (None, None, None, "unmatched"),
+        ("r", "h1.example"): (None, None, None, "unmatched"),
+    }
