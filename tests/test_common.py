@@ -1,7 +1,7 @@
 import re
 
 from routelens import common
-from routelens.common import read_table
+from routelens.common import count_parts, read_table
 
 
 def test_rows_are_dealt_by_key_before_repeats_are_dropped(spark, tmp_path):
@@ -22,3 +22,8 @@ def test_parts_follow_the_number_of_rows(spark, tmp_path, monkeypatch):
     for rows, parts in ((10, least), (5_000, 100)):
         spark.range(rows).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/conn_log.parquet")
         assert read_table(spark, str(tmp_path), "conn_log", ["id"]).rdd.getNumPartitions() == parts
+
+
+def test_rows_of_large_logs_are_written_without_gathering_them(spark):
+    # beyond 200 parts a task holds its whole split in memory
+    assert [count_parts(spark, n * 1_000_000) for n in (20, 40, 42, 250, 400, 1_000)] == [100, 200, 200, 200, 200, 500]
